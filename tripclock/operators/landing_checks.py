@@ -19,6 +19,7 @@ from tripclock.functions.timestamps import (
     strict_timestamp,
 )
 from tripclock.schema import TRIP_SCHEMA
+from tripclock.sources import landing
 from tripclock.sources.landing import (
     count_trip_lines_by,
     file_headers,
@@ -185,3 +186,127 @@ def checked_hourly_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Trips per pickup hour over files whose header names the columns in order only."""
     hour = hour_of_day(flexible_timestamp(pickup_cell()))
     return count_trip_lines_by(lines, files, hour, "pickup_hour", accept=header_names_match("header"))
+
+
+# Reference SQL (DuckDB) pieces shared by the landing checks.
+_PICKUP_CELL_SQL = """regexp_replace(cells[2], '^"(.*)"$', '\\1')"""
+_FLEXIBLE_FORM_SQL = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?'"
+_FLEXIBLE_PICKUP_SQL = (
+    f"CASE WHEN regexp_full_match({_PICKUP_CELL_SQL}, {_FLEXIBLE_FORM_SQL}) "
+    f"THEN TRY_CAST({_PICKUP_CELL_SQL} AS TIMESTAMP) END"
+)
+_HEADER_OK_SQL = (
+    "coalesce(list_transform(string_split(regexp_replace(header, '^﻿', ''), ','), "
+    r"lambda x: lower(regexp_replace(x, '^\s+|\s+$', '', 'g'))) = ["
+    + ", ".join(f"'{c.lower()}'" for c in TRIP_SCHEMA.fieldNames())
+    + "], false)"
+)
+
+# Reference SQL of the malformed trip lines.
+CSV_PERMISSIVE_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + ", checked AS (SELECT file_path, line_no, CAST(len(cells) AS INTEGER) AS n_cells, list_filter(["
+    + ", ".join(
+        f"CASE WHEN NULLIF(regexp_replace(cells[{i + 1}], '^\"(.*)\"$', '\\1'), '') IS NOT NULL "
+        f"AND ({landing._typed_cell_sql(i + 1, kind)}) IS NULL THEN '{name}' END"
+        for i, (name, kind) in enumerate(
+            (f.name, f.dataType.simpleString().replace("timestamp_ntz", "timestamp"))
+            for f in TRIP_SCHEMA.fields
+        )
+    )
+    + "], lambda x: x IS NOT NULL) AS bad_columns FROM trip_lines)"
+    + " SELECT * FROM checked WHERE n_cells <> 19 OR len(bad_columns) > 0"
+)
+
+# Reference SQL of the landing files whose header names the columns wrongly.
+HEADER_NAME_CHECK_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + f"SELECT file_path, header FROM headers WHERE NOT {_HEADER_OK_SQL}"
+)
+
+# Reference SQL of the trip lines per landing file.
+LANDING_TRIP_COUNTS_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + "SELECT f.file_path, count(t.line_no) AS trips FROM landing_files f "
+    "LEFT JOIN trip_lines t ON f.file_path = t.file_path GROUP BY f.file_path"
+)
+
+# Reference SQL of the landing files without trips.
+REQUIRE_ROWS_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + "SELECT f.file_path, h.header IS NOT NULL AS has_header FROM landing_files f "
+    "LEFT JOIN headers h ON f.file_path = h.file_path "
+    "WHERE f.file_path NOT IN (SELECT file_path FROM trip_lines)"
+)
+
+# Reference SQL of each trip line's pickup text parsed by yyyy-MM-dd HH:mm:ss.
+PARSE_TIMESTAMP_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + "SELECT file_path, line_no, NULLIF(cells[2], '') AS pickup_text, "
+    r"CASE WHEN regexp_full_match(cells[2], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN TRY_CAST(cells[2] AS TIMESTAMP) END AS pickup_ts FROM trip_lines"
+)
+
+# Reference SQL of the per-file quality report.
+VALIDATE_LANDING_FILES_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + ", per_file AS (SELECT file_path, count(*) AS trips, "
+    f"count(*) FILTER (WHERE NULLIF({_PICKUP_CELL_SQL}, '') IS NULL) AS missing_pickup, "
+    f"count(*) FILTER (WHERE NULLIF({_PICKUP_CELL_SQL}, '') IS NOT NULL AND ({_FLEXIBLE_PICKUP_SQL}) IS NULL) AS bad_pickup, "
+    "count(*) FILTER (WHERE len(cells) <> 19) AS wrong_cells FROM trip_lines GROUP BY file_path) "
+    "SELECT f.file_path, coalesce(p.trips, 0) AS trips, coalesce(p.missing_pickup, 0) AS missing_pickup, "
+    "coalesce(p.bad_pickup, 0) AS bad_pickup, coalesce(p.wrong_cells, 0) AS wrong_cells, "
+    f"{_HEADER_OK_SQL} AS header_ok "
+    "FROM landing_files f LEFT JOIN per_file p ON f.file_path = p.file_path "
+    "LEFT JOIN headers h ON f.file_path = h.file_path"
+)
+
+# Reference SQL of the quarantined trip lines.
+QUARANTINE_BAD_LINES_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + f"SELECT file_path, line_no, line, CASE WHEN NULLIF({_PICKUP_CELL_SQL}, '') IS NULL "
+    "THEN 'missing' ELSE 'invalid' END AS reason FROM trip_lines "
+    f"WHERE ({_FLEXIBLE_PICKUP_SQL}) IS NULL"
+)
+
+# Reference SQL of the trips per pickup hour over the landing lines.
+LANDING_HOURLY_COUNTS_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + f"SELECT CAST(hour({_FLEXIBLE_PICKUP_SQL}) AS INTEGER) AS pickup_hour, count(*) AS trip_count "
+    "FROM trip_lines GROUP BY 1"
+)
+
+# Reference SQL of the trips per pickup hour over files with a correct header.
+CHECKED_HOURLY_COUNTS_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + f"SELECT CAST(hour({_FLEXIBLE_PICKUP_SQL}) AS INTEGER) AS pickup_hour, count(*) AS trip_count "
+    f"FROM trip_lines t JOIN headers h ON t.file_path = h.file_path WHERE {_HEADER_OK_SQL} GROUP BY 1"
+)
+
+# Reference SQL of the trips per pickup hour parsed strictly by yyyy-MM-dd HH:mm:ss.
+PATTERN_HOURLY_COUNTS_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + "SELECT CAST(hour(CASE WHEN regexp_full_match(cells[2], "
+    r"'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN TRY_CAST(cells[2] AS TIMESTAMP) END) AS INTEGER) AS pickup_hour, count(*) AS trip_count "
+    "FROM trip_lines GROUP BY 1"
+)
+
+# Reference SQL of the trips per New York pickup hour, stated offsets honoured.
+ZONED_HOURLY_COUNTS_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + r""", instants AS (
+  SELECT regexp_extract(c, '^([0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?)(Z|[+-][0-9]{2}:[0-9]{2})?$', 1) AS local_text,
+         regexp_extract(c, '^([0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?)(Z|[+-][0-9]{2}:[0-9]{2})?$', 4) AS offset_text
+  FROM (SELECT regexp_replace(cells[2], '^"(.*)"$', '\1') AS c FROM trip_lines)),
+utc AS (
+  SELECT CASE WHEN offset_text = '' THEN timezone('America/New_York', TRY_CAST(NULLIF(local_text, '') AS TIMESTAMP))
+              WHEN offset_text = 'Z' THEN timezone('UTC', TRY_CAST(local_text AS TIMESTAMP))
+              ELSE timezone('UTC', TRY_CAST(local_text AS TIMESTAMP)
+                   - (CASE WHEN offset_text[1] = '-' THEN -1 ELSE 1 END)
+                     * (CAST(offset_text[2:3] AS INTEGER) * INTERVAL 1 HOUR + CAST(offset_text[5:6] AS INTEGER) * INTERVAL 1 MINUTE))
+         END AS instant
+  FROM instants)
+SELECT CAST(hour(timezone('America/New_York', instant)) AS INTEGER) AS pickup_hour, count(*) AS trip_count
+FROM utc GROUP BY 1"""
+)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripclock.errors import EmptyInputError
 from tripclock.operators.hourly import hourly_counts
 from tripclock.operators.landing_checks import checked_hourly_counts, header_mismatches
+from tripclock.plans.workspace import ensure_checkpoint_dir
 from tripclock.schema import COUNT_COLUMN
 from tripclock.sources.landing import read_landing_csv
 from tripclock.sources.results import next_run_id, read_results, write_run
@@ -39,6 +40,7 @@ def store_hourly_counts(
     run_id: int | None = None,
 ) -> BatchReport:
     """Check and store hourly counts as one run; raise EmptyInputError when they hold no trip."""
+    ensure_checkpoint_dir(spark)
     counts = counts.checkpoint(eager=True)
     totals = counts.agg(
         F.count(F.lit(1)).alias("result_rows"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripclock.errors import EmptyInputError
 from tripclock.operators import hourly, landing_checks, lookups, stored
 from tripclock.plans import batch, sample, serve
-from tripclock.plans.workspace import fresh_dir
+from tripclock.plans.workspace import ensure_checkpoint_dir, fresh_dir
 from tripclock.schema import (
     COUNT_COLUMN,
     HOUR_COLUMN,
@@ -35,6 +35,38 @@ from tripclock.streaming.refresh import start_hourly_refresh, typed_trip_stream
 # The hour the single-hour jobs look up unless told otherwise: the evening peak.
 DEFAULT_LOOKUP_HOUR = 19
 
+# Reference SQL (DuckDB) of the hourly counts stored twice by appending, as runs 1 and 2.
+APPEND_TWICE_SQL = """
+WITH counts AS (
+  SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trip_count
+  FROM taxi_trips GROUP BY 1)
+SELECT CAST(1 AS BIGINT) AS run_id, pickup_hour, trip_count FROM counts
+UNION ALL
+SELECT CAST(2 AS BIGINT) AS run_id, pickup_hour, trip_count FROM counts
+"""
+
+# Reference SQL of the hourly counts of the typed trips as JSON documents.
+HOURLY_DOCUMENTS_SQL = """
+SELECT '{"pickup_hour":' || coalesce(CAST(pickup_hour AS VARCHAR), 'null')
+       || ',"trip_count":' || CAST(trip_count AS VARCHAR) || '}' AS document
+FROM (SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trip_count
+      FROM taxi_trips GROUP BY 1)
+"""
+
+# Reference SQL of the logged lookups marked valid or not.
+VALID_LOOKUP_HOURS_SQL = """
+SELECT request_id, hour, coalesce(hour BETWEEN 0 AND 23, false) AS is_valid FROM hour_lookups
+"""
+
+# Reference SQL of the per-column NULL counts of the typed trips.
+MISSING_VALUES_SQL = (
+    " UNION ALL ".join(
+        f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE \"{name}\" IS NULL) AS null_count, "
+        "count(*) AS row_count FROM taxi_trips"
+        for name in TRIP_SCHEMA.fieldNames()
+    )
+)
+
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "trip_csv_lines", LINES_SCHEMA)
@@ -214,6 +246,7 @@ def hourly_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def append_twice(spark: SparkSession, tables: str) -> DataFrame:
     """Append the hourly counts as two runs to an empty result table; return it."""
+    ensure_checkpoint_dir(spark)
     counts = hourly.hourly_counts(_trips(spark, tables)).checkpoint(eager=True)
     path = fresh_dir(spark, "appended-results")
     write_run(counts, path, run_id=1, mode="append")
@@ -223,6 +256,7 @@ def append_twice(spark: SparkSession, tables: str) -> DataFrame:
 
 def overwrite_twice(spark: SparkSession, tables: str) -> DataFrame:
     """Overwrite a result table twice with the hourly counts; return what is left."""
+    ensure_checkpoint_dir(spark)
     counts = hourly.hourly_counts(_trips(spark, tables)).checkpoint(eager=True)
     path = fresh_dir(spark, "overwritten-results")
     write_run(counts, path, run_id=1, mode="overwrite")

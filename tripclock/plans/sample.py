@@ -11,6 +11,27 @@ from tripclock.sources.landing import read_landing_csv
 FULL_DUMP = "landing/trips/yellow_full_dump.csv"
 SAMPLE_LINES = 10_001
 
+# Reference SQL (DuckDB) of the sample lines.
+HEAD_SAMPLE_SQL = """
+SELECT line_no, line FROM trip_csv_lines
+WHERE file_path = 'landing/trips/yellow_full_dump.csv' ORDER BY line_no LIMIT 10001
+"""
+
+# Reference SQL of the sample's trips per pickup hour.
+SMALL_SAMPLE_COUNTS_SQL = r"""
+WITH sample AS (
+  SELECT line_no, line FROM trip_csv_lines
+  WHERE file_path = 'landing/trips/yellow_full_dump.csv' ORDER BY line_no LIMIT 10001),
+non_blank AS (SELECT * FROM sample WHERE NOT regexp_full_match(line, '\s*')),
+trip_lines AS (
+  SELECT regexp_replace(string_split(line, ',')[2], '^"(.*)"$', '\1') AS c FROM non_blank
+  WHERE line_no > (SELECT min(line_no) FROM non_blank))
+SELECT CAST(hour(CASE WHEN regexp_full_match(c, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?')
+                      THEN TRY_CAST(c AS TIMESTAMP) END) AS INTEGER) AS pickup_hour,
+       count(*) AS trip_count
+FROM trip_lines GROUP BY 1
+"""
+
 
 def head_sample(lines: DataFrame, file_path: str = FULL_DUMP, n: int = SAMPLE_LINES) -> DataFrame:
     """The ``n`` lines of a file with the smallest ``line_no``, blank lines and header counted.

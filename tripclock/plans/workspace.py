@@ -2,8 +2,9 @@
 
 Jobs that must materialise a table (a stored result, a staged CSV folder, a
 stream checkpoint) and are not given a path write under
-``spark.checkpoint.dir``, the folder every executor can reach. Each call gets
-a new sub-folder, so runs never share or clean up each other's files.
+``spark.checkpoint.dir``, the folder every executor can reach; a session
+without it falls back to its warehouse folder. Each call gets a new
+sub-folder, so runs never share or clean up each other's files.
 """
 
 from __future__ import annotations
@@ -13,18 +14,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+WAREHOUSE_DIR_KEY = "spark.sql.warehouse.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; raises when it is unset."""
-    folder = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by the session for checkpoints and intermediate tables."""
+    folder = (
+        spark.conf.get(CHECKPOINT_DIR_KEY, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get(WAREHOUSE_DIR_KEY, None)
+    )
     if not folder:
         raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
     return folder.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the SparkContext a checkpoint folder under the shared folder if it has none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/checkpoints")
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, not yet existing folder path under the shared checkpoint folder."""
+    """A new, not yet existing folder path under the shared folder."""
     return f"{shared_folder(spark)}/tripclock/{label}-{uuid.uuid4().hex}"

@@ -218,3 +218,47 @@ def per_file_line_stats(lines: DataFrame, flags: dict[str, Column]) -> DataFrame
     for name in flags:
         out.append((F.col(f"_all_{name}") - F.col(f"_head_{name}")).cast("bigint").alias(name))
     return stats.select(*out)
+
+
+def _typed_cell_sql(position: int, kind: str) -> str:
+    cell = f"""regexp_replace(cells[{position}], '^"(.*)"$', '\\1')"""
+    form = {
+        "int": r"[+-]?[0-9]+",
+        "double": r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?",
+        "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?",
+    }.get(kind)
+    if form is None:
+        return f"NULLIF({cell}, '')"
+    sql_type = {"int": "INTEGER", "double": "DOUBLE", "timestamp": "TIMESTAMP"}[kind]
+    return f"CASE WHEN regexp_full_match({cell}, '{form}') THEN TRY_CAST({cell} AS {sql_type}) END"
+
+
+# Reference SQL (DuckDB) of the trip lines of every landing file: blank lines and
+# each file's first non-blank line (its header) left out, ``cells`` split at commas.
+LANDING_TRIP_LINES_SQL = r"""
+WITH non_blank AS (
+  SELECT l.file_path, l.line_no, l.line FROM trip_csv_lines l
+  WHERE NOT regexp_full_match(l.line, '\s*')
+    AND l.file_path IN (SELECT file_path FROM landing_files)),
+headers AS (
+  SELECT file_path, min(line_no) AS header_no, arg_min(line, line_no) AS header
+  FROM non_blank GROUP BY file_path),
+trip_lines AS (
+  SELECT n.file_path, n.line_no, n.line, string_split(n.line, ',') AS cells
+  FROM non_blank n JOIN headers h ON n.file_path = h.file_path
+  WHERE n.line_no > h.header_no)
+"""
+
+# Reference SQL of every trip line typed by the fixed 19-column schema.
+CSV_SCAN_SQL = (
+    LANDING_TRIP_LINES_SQL
+    + "SELECT file_path, line_no, "
+    + ", ".join(
+        f"{_typed_cell_sql(i + 1, kind)} AS {name}"
+        for i, (name, kind) in enumerate(
+            (f.name, f.dataType.simpleString().replace("timestamp_ntz", "timestamp"))
+            for f in TRIP_SCHEMA.fields
+        )
+    )
+    + " FROM trip_lines"
+)

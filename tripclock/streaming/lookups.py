@@ -13,6 +13,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tripclock.operators.lookups import answer_requests, answerable_counts
 from tripclock.schema import LOOKUP_SCHEMA
 
+# Reference SQL (DuckDB) of one answer per logged request row, repeats answered again.
+STREAM_LOOKUP_ANSWERS_SQL = """
+WITH newest AS (
+  SELECT pickup_hour, trip_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY pickup_hour
+                                 ORDER BY run_id DESC, written_at DESC, doc_id DESC) AS rn
+    FROM result_docs WHERE pickup_hour IS NOT NULL) WHERE rn = 1)
+SELECT r.request_id, r.hour,
+       CASE WHEN r.hour IS NULL OR r.hour NOT BETWEEN 0 AND 23 THEN 'invalid'
+            WHEN n.pickup_hour IS NOT NULL THEN 'ok' ELSE 'not_found' END AS status,
+       CASE WHEN r.hour BETWEEN 0 AND 23 THEN n.trip_count END AS trip_count
+FROM hour_lookups r LEFT JOIN newest n ON r.hour = n.pickup_hour
+"""
+
 
 def lookup_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None

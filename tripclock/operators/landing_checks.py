@@ -64,7 +64,7 @@ def empty_landing_files(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def header_mismatches(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Listed files whose header does not name the 19 trip columns in order: ``file_path, header``."""
-    headers = file_headers(lines).join(files.select("file_path"), "file_path", "left_semi")
+    headers = landing.listed_only(file_headers(lines), files)
     return headers.where(~header_names_match("header")).select("file_path", "header")
 
 

@@ -96,14 +96,24 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def listed_only(per_file: DataFrame, files: DataFrame) -> DataFrame:
+    """Keep the rows of an aggregated per-file table whose file is listed.
+
+    An inner join on the listing's unique paths, applied after aggregation: a
+    semi join would be pushed below the aggregate onto the raw lines, which
+    shuffles every line whenever the listing is too large to broadcast.
+    """
+    return per_file.join(files.select("file_path"), "file_path")
+
+
 def _bounded_broadcast(per_file: DataFrame, files: DataFrame, max_files: int) -> DataFrame:
     """Broadcast a per-file table when the listing proves it has few enough rows.
 
     ``per_file`` is restricted to listed files, so its row count is at most the
-    number of listed paths; above ``max_files`` the join stays a shuffle join and
-    adaptive execution splits a skewed file's partition.
+    number of listed paths (a path is listed once); above ``max_files`` the join
+    stays a shuffle join and adaptive execution splits a skewed file's partition.
     """
-    listed = per_file.join(files.select("file_path"), "file_path", "left_semi")
+    listed = listed_only(per_file, files)
     if files.count() <= max_files:
         return F.broadcast(listed)
     return listed
@@ -173,8 +183,8 @@ def count_trip_lines_by(
             F.min("line_no").alias("first_no"),
             F.min_by("line", "line_no").alias("first_line"),
         )
-        .join(files.select("file_path"), "file_path", "left_semi")
     )
+    per_file_key = listed_only(per_file_key, files)
     per_file = Window.partitionBy("file_path")
     with_header = (
         per_file_key.withColumn("header_no", F.min("first_no").over(per_file))

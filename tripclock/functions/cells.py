@@ -47,7 +47,8 @@ def cell_at(cells: Column, index: int) -> Column:
     A missing cell (a short row) is NULL; an empty cell stays the empty string.
     """
     raw = F.get(cells, index)
-    return F.regexp_replace(raw, r'^"(.*)"$', "$1")
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    return F.when(quoted, raw.substr(F.lit(2), F.length(raw) - 2)).otherwise(raw)
 
 
 def typed_cell(cell: Column, data_type: DataType) -> Column:

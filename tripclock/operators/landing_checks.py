@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.functions.cells import cell_at, cell_is_valid, split_cells
+from tripclock.functions.cells import cell_is_valid, split_cells
 from tripclock.functions.timestamps import (
     flexible_timestamp,
     hour_of_day,
@@ -104,22 +104,23 @@ def malformed_trip_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     among the first 19 is not of its column's form. ``n_cells`` counts its
     cells; ``bad_columns`` names the failing columns in schema order.
     """
-    cells = split_cells("line")
+    cells = landing.with_cells(trip_lines(lines, files), ["file_path", "line_no"])
+    # Passing cells become "" and are removed with array_remove, which keeps the
+    # expression inside generated code (a lambda filter would be interpreted).
     failing = F.array(
         *[
-            F.when(~cell_is_valid(cell_at(cells, i), f.dataType), F.lit(f.name))
+            F.when(cell_is_valid(F.col(f"{landing.CELL_PREFIX}{i}"), f.dataType), F.lit(""))
+            .otherwise(F.lit(f.name))
             for i, f in enumerate(TRIP_SCHEMA.fields)
         ]
     )
-    checked = trip_lines(lines, files).select(
-        "file_path",
-        "line_no",
-        F.size(cells).cast("int").alias("n_cells"),
-        F.filter(failing, lambda name: name.isNotNull()).alias("bad_columns"),
-    )
-    return checked.where(
-        (F.col("n_cells") != F.lit(EXPECTED_CELLS)) | (F.size("bad_columns") > 0)
-    )
+    checked = cells.select("file_path", "line_no", "n_cells", F.array_remove(failing, "").alias("bad_columns"))
+    malformed = (F.col("n_cells") != F.lit(EXPECTED_CELLS)) | (F.size("bad_columns") > 0)
+    # Malformed lines are emitted by a generator of zero or one rows rather than
+    # kept by a filter: the optimizer would push a filter below the projections
+    # and re-evaluate every cell check inside it, without sharing subexpressions.
+    report = F.struct("file_path", "line_no", "n_cells", "bad_columns")
+    return checked.select(F.inline(F.when(malformed, F.array(report)).otherwise(F.array())))
 
 
 def parsed_pickup_times(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -139,13 +140,21 @@ def parsed_pickup_times(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def quarantine_outcome(trips: DataFrame) -> DataFrame:
-    """Tag each trip line ``clean`` or ``quarantine``, with the quarantine reason.
+    """Type trip lines and tag each ``clean`` or ``quarantine``, with the quarantine reason.
 
     A line is usable when its second cell is a timestamp of the accepted form;
     otherwise the reason is ``missing`` (cell absent or empty) or ``invalid``.
+    Returns ``file_path, line_no, line, reason, outcome`` and the typed trip columns.
     """
-    reason = F.when(_pickup_missing(), F.lit("missing")).when(_pickup_unusable(), F.lit("invalid"))
-    return trips.withColumn("reason", reason).withColumn(
+    cells = landing.with_cells(trips, ["file_path", "line_no"])
+    typed = cells.select("file_path", "line_no", "line", f"{landing.CELL_PREFIX}1", *landing.typed_trip_columns())
+    pickup = F.col(f"{landing.CELL_PREFIX}1")
+    reason = (
+        F.when(pickup.isNull() | (pickup == F.lit("")), F.lit("missing"))
+        .when(F.col("tpep_pickup_datetime").isNull(), F.lit("invalid"))
+    )
+    tagged = typed.withColumn("reason", reason).drop(f"{landing.CELL_PREFIX}1")
+    return tagged.withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
 

@@ -27,7 +27,7 @@ from tripclock.schema import (
 )
 from tripclock.sources import landing
 from tripclock.sources.results import read_results, write_documents, write_run
-from tripclock.sources.tables import read_table, table_path
+from tripclock.sources.tables import read_table, spread_over_cores, table_path
 from tripclock.sources.trips import read_trips, read_trips_csv, write_trips_csv
 from tripclock.streaming.lookups import lookup_stream, start_lookup_answers
 from tripclock.streaming.refresh import start_hourly_refresh, typed_trip_stream
@@ -69,7 +69,7 @@ MISSING_VALUES_SQL = (
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "trip_csv_lines", LINES_SCHEMA)
+    return spread_over_cores(read_table(spark, tables, "trip_csv_lines", LINES_SCHEMA))
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
@@ -149,7 +149,6 @@ def quarantine_landing_lines(spark: SparkSession, tables: str) -> DataFrame:
     """
     trips = landing.trip_lines(_lines(spark, tables), _files(spark, tables))
     tagged = landing_checks.quarantine_outcome(trips)
-    typed = landing.typed_trip_columns("line")
     is_clean = F.col("outcome") == F.lit("clean")
     path = fresh_dir(spark, "quarantine")
     tagged.select(
@@ -158,7 +157,7 @@ def quarantine_landing_lines(spark: SparkSession, tables: str) -> DataFrame:
         "line_no",
         F.when(~is_clean, F.col("line")).alias("line"),
         "reason",
-        *[F.when(is_clean, c).alias(f.name) for c, f in zip(typed, TRIP_SCHEMA.fields)],
+        *[F.when(is_clean, F.col(name)).alias(name) for name in TRIP_SCHEMA.fieldNames()],
     ).write.partitionBy("outcome").parquet(path)
     return (
         spark.read.parquet(f"{path}/outcome=quarantine")

@@ -138,18 +138,38 @@ def trip_lines(
     )
 
 
-def typed_trip_columns(line: Column | str = "line", schema: StructType = TRIP_SCHEMA) -> list[Column]:
-    """The 19 trip columns typed from a CSV line by the fixed schema, by position."""
-    cells = split_cells(line)
+CELL_PREFIX = "_cell"
+
+
+def with_cells(trips: DataFrame, keep: list[str], schema: StructType = TRIP_SCHEMA) -> DataFrame:
+    """Project ``keep``, ``line``, ``n_cells`` and one unquoted cell column per schema field.
+
+    The line is split once and each cell is unquoted once, in projections of
+    their own: a cell is then read by several checks without being recomputed,
+    even inside conditional expressions where common-subexpression elimination
+    does not reach.
+    """
+    split = trips.select(*keep, "line", split_cells("line").alias("_cells"))
+    return split.select(
+        *keep,
+        "line",
+        F.size("_cells").cast("int").alias("n_cells"),
+        *[cell_at(F.col("_cells"), i).alias(f"{CELL_PREFIX}{i}") for i in range(len(schema.fields))],
+    )
+
+
+def typed_trip_columns(schema: StructType = TRIP_SCHEMA) -> list[Column]:
+    """The trip columns typed by the fixed schema from the cell columns of :func:`with_cells`."""
     return [
-        typed_cell(cell_at(cells, i), field.dataType).alias(field.name)
+        typed_cell(F.col(f"{CELL_PREFIX}{i}"), field.dataType).alias(field.name)
         for i, field in enumerate(schema.fields)
     ]
 
 
 def parse_trip_lines(trips: DataFrame, schema: StructType = TRIP_SCHEMA) -> DataFrame:
     """Type trip lines into ``file_path, line_no`` plus the trip columns of ``schema``."""
-    return trips.select("file_path", "line_no", *typed_trip_columns("line", schema))
+    cells = with_cells(trips, ["file_path", "line_no"], schema)
+    return cells.select("file_path", "line_no", *typed_trip_columns(schema))
 
 
 def pickup_text(line: Column | str = "line") -> Column:

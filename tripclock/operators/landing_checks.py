@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.functions.cells import cell_is_valid, split_cells
+from tripclock.functions.cells import cell_at, cell_is_valid, split_cells
 from tripclock.functions.timestamps import (
     flexible_timestamp,
     hour_of_day,
@@ -33,15 +33,6 @@ from tripclock.sources.landing import (
 EXPECTED_CELLS = len(TRIP_SCHEMA.fields)
 
 
-def _pickup_missing(line: Column | str = "line") -> Column:
-    cell = pickup_cell(line)
-    return cell.isNull() | (cell == F.lit(""))
-
-
-def _pickup_unusable(line: Column | str = "line") -> Column:
-    return flexible_timestamp(pickup_cell(line)).isNull()
-
-
 def landing_trip_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Trip lines per listed file: ``file_path, trips`` (0 for files without trips)."""
     stats = per_file_line_stats(lines, {})
@@ -76,13 +67,15 @@ def validate_landing_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     timestamp of the accepted form; ``wrong_cells``: trip lines with other than
     19 cells; ``header_ok``: the header names the columns in order.
     """
-    n_cells = F.size(split_cells("line"))
+    cells = F.col("_cells")
+    pickup = cell_at(cells, 1)
+    missing = pickup.isNull() | (pickup == F.lit(""))
     stats = per_file_line_stats(
-        lines,
+        lines.withColumn("_cells", split_cells("line")),
         {
-            "missing_pickup": _pickup_missing(),
-            "bad_pickup": ~_pickup_missing() & _pickup_unusable(),
-            "wrong_cells": n_cells != F.lit(EXPECTED_CELLS),
+            "missing_pickup": missing,
+            "bad_pickup": ~missing & flexible_timestamp(pickup).isNull(),
+            "wrong_cells": F.size(cells) != F.lit(EXPECTED_CELLS),
         },
     )
     joined = files.select("file_path").join(stats, "file_path", "left")

@@ -109,21 +109,21 @@ def answer_lookups_as_of(
 
     This is an as-of join computed without pairing requests with stored rows:
 
-    1. stored rows become write events ``(hour, written_at, best row)``;
+    1. stored rows of hours 0 to 23 become write events ``(hour, written_at,
+       best row)``, the best of rows written at the same time;
     2. per hour and time bucket of ``bucket_hours`` hours, the best row
-       written in earlier buckets is carried in by a running maximum over the
-       small table of buckets;
-    3. carried rows, write events and requests are unioned and a running
-       maximum over each ``(hour, bucket)`` window, ordered by time with writes
-       before requests at equal times, gives each request its answer.
-
-    The windows are keyed by hour and bucket, so a hot hour is spread over
-    as many tasks as it has buckets; window partitions spill when large.
+       written in earlier buckets is carried in, by a running maximum over
+       the small table of per-bucket bests and requested buckets;
+    3. carried rows, write events and requests are unioned, and a running
+       maximum over each ``(hour, bucket)`` window, ordered by time with
+       writes before requests at equal times, gives each request its answer.
+
+    The windows are keyed by hour and bucket, so a hot hour is spread over as
+    many tasks as it has buckets; window partitions spill when large.
     """
-    requests = distinct_requests(lookups)
-    valid = requests.where(is_valid_hour("hour"))
-    invalid = requests.where(~is_valid_hour("hour"))
-
+    requests = distinct_requests(lookups).withColumn(
+        "bucket", _bucket(F.col("requested_at"), bucket_hours)
+    )
     best = F.struct("run_id", "written_at", "doc_id", COUNT_COLUMN)
     writes = (
         results.where(is_valid_hour(HOUR_COLUMN))
@@ -132,34 +132,37 @@ def answer_lookups_as_of(
         .agg(F.max("best").alias("best"))
         .withColumn("bucket", _bucket(F.col("t"), bucket_hours))
     )
-    request_buckets = valid.select("hour", _bucket(F.col("requested_at"), bucket_hours).alias("bucket")).distinct()
-    bucket_best = writes.groupBy("hour", "bucket").agg(F.max("best").alias("bucket_best"))
-    earlier = Window.partitionBy("hour").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    no_best = F.lit(None).cast(writes.schema["best"].dataType)
+
+    bucket_marks = (
+        writes.groupBy("hour", "bucket")
+        .agg(F.max("best").alias("best"))
+        .withColumn("requested", F.lit(False))
+        .unionByName(
+            requests.where(is_valid_hour("hour"))
+            .select("hour", "bucket")
+            .distinct()
+            .select("hour", "bucket", no_best.alias("best"), F.lit(True).alias("requested"))
+        )
+    )
+    earlier = Window.partitionBy("hour").orderBy("bucket").rangeBetween(Window.unboundedPreceding, -1)
     carried = (
-        bucket_best.join(request_buckets, ["hour", "bucket"], "full")
-        .withColumn("carried", F.max("bucket_best").over(earlier))
-        .join(request_buckets, ["hour", "bucket"], "left_semi")
-        .where(F.col("carried").isNotNull())
+        bucket_marks.withColumn("carried", F.max("best").over(earlier))
+        .where(F.col("requested") & F.col("carried").isNotNull())
+        .select("hour", "bucket", "carried")
     )
 
+    none_id = F.lit(None).cast("bigint")
+    none_time = F.lit(None).cast("timestamp_ntz")
     events = (
-        carried.select(
-            "hour", "bucket", F.lit(0).alias("tag"), F.lit(None).cast("timestamp_ntz").alias("t"),
-            F.col("carried").alias("best"), F.lit(None).cast("bigint").alias("request_id"),
-        )
+        carried.select("hour", "bucket", F.lit(0).alias("tag"), none_time.alias("t"),
+                       F.col("carried").alias("best"), none_id.alias("request_id"))
         .unionByName(
-            writes.select(
-                "hour", "bucket", F.lit(1).alias("tag"), "t", "best",
-                F.lit(None).cast("bigint").alias("request_id"),
-            )
+            writes.select("hour", "bucket", F.lit(1).alias("tag"), "t", "best", none_id.alias("request_id"))
         )
         .unionByName(
-            valid.select(
-                "hour", _bucket(F.col("requested_at"), bucket_hours).alias("bucket"),
-                F.lit(2).alias("tag"), F.col("requested_at").alias("t"),
-                F.lit(None).cast(writes.schema["best"].dataType).alias("best"),
-                "request_id",
-            )
+            requests.select("hour", "bucket", F.lit(2).alias("tag"), F.col("requested_at").alias("t"),
+                            no_best.alias("best"), "request_id")
         )
     )
     so_far = (
@@ -167,24 +170,22 @@ def answer_lookups_as_of(
         .orderBy(F.col("t").asc_nulls_first(), "tag")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answered = (
+    found = F.col("found")
+    status = (
+        F.when(~is_valid_hour("hour"), F.lit("invalid"))
+        .when(found.isNotNull(), F.lit("ok"))
+        .otherwise(F.lit("not_found"))
+    )
+    valid = is_valid_hour("hour")
+    return (
         events.withColumn("found", F.max("best").over(so_far))
         .where(F.col("tag") == 2)
         .select(
             "request_id",
             F.col("t").alias("requested_at"),
             "hour",
-            F.when(F.col("found").isNotNull(), F.lit("ok")).otherwise(F.lit("not_found")).alias("status"),
-            F.col("found.run_id").alias("run_id"),
-            F.col(f"found.{COUNT_COLUMN}").alias(COUNT_COLUMN),
+            status.alias("status"),
+            F.when(valid, found.getField("run_id")).alias("run_id"),
+            F.when(valid, found.getField(COUNT_COLUMN)).alias(COUNT_COLUMN),
         )
     )
-    rejected = invalid.select(
-        "request_id",
-        "requested_at",
-        "hour",
-        F.lit("invalid").alias("status"),
-        F.lit(None).cast("bigint").alias("run_id"),
-        F.lit(None).cast("bigint").alias(COUNT_COLUMN),
-    )
-    return answered.unionByName(rejected)

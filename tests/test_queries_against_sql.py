@@ -25,6 +25,7 @@ CASES = [
     (jobs.store_documents, landing_checks.LANDING_HOURLY_COUNTS_SQL),
     (jobs.trips_per_hour, hourly.HOURLY_COUNTS_SQL),
     (jobs.trips_with_hour, hourly.WITH_PICKUP_HOUR_SQL),
+    (jobs.pickup_hours, jobs.PICKUP_HOURS_SQL),
     (jobs.count_trips, hourly.ROW_COUNT_SQL),
     (jobs.trips_per_hour_with_input_rows, hourly.HOURLY_WITH_INPUT_ROWS_SQL),
     (jobs.missing_values, jobs.MISSING_VALUES_SQL),

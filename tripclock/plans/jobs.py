@@ -17,9 +17,11 @@ from tripclock.errors import EmptyInputError
 from tripclock.operators import hourly, landing_checks, lookups, stored
 from tripclock.plans import batch, sample, serve
 from tripclock.plans.workspace import ensure_checkpoint_dir, fresh_dir
+from tripclock.functions.timestamps import hour_of_day
 from tripclock.schema import (
     COUNT_COLUMN,
     HOUR_COLUMN,
+    PICKUP_COLUMN,
     LANDING_FILES_SCHEMA,
     LINES_SCHEMA,
     LOOKUP_SCHEMA,
@@ -53,6 +55,11 @@ FROM (SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*
       FROM taxi_trips GROUP BY 1)
 """
 
+# Reference SQL of the pickup hour of every typed trip.
+PICKUP_HOURS_SQL = """
+SELECT tpep_pickup_datetime, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour FROM taxi_trips
+"""
+
 # Reference SQL of the logged lookups marked valid or not.
 VALID_LOOKUP_HOURS_SQL = """
 SELECT request_id, hour, coalesce(hour BETWEEN 0 AND 23, false) AS is_valid FROM hour_lookups
@@ -208,6 +215,12 @@ def trips_per_hour(spark: SparkSession, tables: str) -> DataFrame:
     return hourly.hourly_counts(_trips(spark, tables))
 
 
+def pickup_hours(spark: SparkSession, tables: str) -> DataFrame:
+    """Each typed trip's pickup time and its hour of day (NULL for a NULL pickup)."""
+    trips = _trips(spark, tables)
+    return trips.select(PICKUP_COLUMN, hour_of_day(PICKUP_COLUMN).alias(HOUR_COLUMN))
+
+
 def trips_with_hour(spark: SparkSession, tables: str) -> DataFrame:
     """Every typed trip with its pickup hour."""
     return hourly.with_pickup_hour(_trips(spark, tables))

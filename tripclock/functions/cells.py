@@ -51,23 +51,51 @@ def cell_at(cells: Column, index: int) -> Column:
     return F.when(quoted, raw.substr(F.lit(2), F.length(raw) - 2)).otherwise(raw)
 
 
-def typed_cell(cell: Column, data_type: DataType) -> Column:
-    """Type one cell by its column's type; NULL when empty or not of the form."""
-    present = cell.isNotNull() & (cell != F.lit(""))
+def _form_and_cast(data_type: DataType) -> tuple[str | None, str | None]:
     if isinstance(data_type, IntegerType):
-        return F.when(present & cell.rlike(INT_FORM), cell.try_cast("int"))
+        return INT_FORM, "int"
     if isinstance(data_type, DoubleType):
-        return F.when(present & cell.rlike(DOUBLE_FORM), cell.try_cast("double"))
+        return DOUBLE_FORM, "double"
     if isinstance(data_type, TimestampNTZType):
-        return F.when(present & cell.rlike(TIMESTAMP_FORM), cell.try_cast("timestamp_ntz"))
+        return TIMESTAMP_FORM, "timestamp_ntz"
     if isinstance(data_type, TimestampType):
-        return F.when(present & cell.rlike(TIMESTAMP_FORM), cell.try_cast("timestamp"))
+        return TIMESTAMP_FORM, "timestamp"
     if isinstance(data_type, StringType):
-        return F.when(present, cell)
+        return None, None
     raise TypeError(f"no CSV cell form for {data_type.simpleString()}")
 
 
-def cell_is_valid(cell: Column, data_type: DataType) -> Column:
+def typed_cell(cell: Column, data_type: DataType, forms_known: Column | None = None) -> Column:
+    """Type one cell by its column's type; NULL when empty or not of the form.
+
+    ``forms_known`` is an optional per-line flag that is true only when every
+    cell of the line already has its column's form (see :func:`line_form`);
+    the per-cell form check is then skipped.
+    """
+    form, cast = _form_and_cast(data_type)
+    if form is None:
+        return F.nullif(cell, F.lit(""))
+    # An empty or NULL cell fails every form and casts to NULL, so it needs no test of its own.
+    has_form = cell.rlike(form) if forms_known is None else (forms_known | cell.rlike(form))
+    return F.when(has_form, cell.try_cast(cast))
+
+
+def cell_is_valid(cell: Column, data_type: DataType, forms_known: Column | None = None) -> Column:
     """True when the cell is missing, empty, or of its column's form."""
     blank = cell.isNull() | (cell == F.lit(""))
-    return blank | typed_cell(cell, data_type).isNotNull()
+    return blank | typed_cell(cell, data_type, forms_known).isNotNull()
+
+
+def line_form(data_types: list[DataType]) -> str:
+    """A regular expression matched by a line whose cells all have their columns' forms.
+
+    Exactly one cell per type, unquoted, each empty or of its form; a string
+    cell is any text without a comma. Cells are atomic groups, so matching
+    never backtracks into a finished cell. A line that does not match may
+    still be well formed (quoted cells, for instance) and is checked cell by cell.
+    """
+    parts = []
+    for data_type in data_types:
+        form, _ = _form_and_cast(data_type)
+        parts.append("[^,]*+" if form is None else f"(?>{form[1:-1]})?+")
+    return "^" + ",".join(parts) + "$"

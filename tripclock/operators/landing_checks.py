@@ -97,12 +97,12 @@ def malformed_trip_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     among the first 19 is not of its column's form. ``n_cells`` counts its
     cells; ``bad_columns`` names the failing columns in schema order.
     """
-    cells = landing.with_cells(trip_lines(lines, files), ["file_path", "line_no"])
+    cells = landing.with_cells(trip_lines(lines, files), ["file_path", "line_no"], count_cells=True)
     # Passing cells become "" and are removed with array_remove, which keeps the
     # expression inside generated code (a lambda filter would be interpreted).
     failing = F.array(
         *[
-            F.when(cell_is_valid(F.col(f"{landing.CELL_PREFIX}{i}"), f.dataType), F.lit(""))
+            F.when(cell_is_valid(F.col(f"{landing.CELL_PREFIX}{i}"), f.dataType, F.col(landing.FORMS_KNOWN)), F.lit(""))
             .otherwise(F.lit(f.name))
             for i, f in enumerate(TRIP_SCHEMA.fields)
         ]
@@ -139,7 +139,7 @@ def quarantine_outcome(trips: DataFrame) -> DataFrame:
     otherwise the reason is ``missing`` (cell absent or empty) or ``invalid``.
     Returns ``file_path, line_no, line, reason, outcome`` and the typed trip columns.
     """
-    cells = landing.with_cells(trips, ["file_path", "line_no"])
+    cells = landing.with_cells(trips, ["file_path", "line_no", "line"])
     typed = cells.select("file_path", "line_no", "line", f"{landing.CELL_PREFIX}1", *landing.typed_trip_columns())
     pickup = F.col(f"{landing.CELL_PREFIX}1")
     reason = (

@@ -29,7 +29,7 @@ from tripclock.schema import (
 )
 from tripclock.sources import landing
 from tripclock.sources.results import read_results, write_documents, write_run
-from tripclock.sources.tables import read_table, spread_over_cores, table_path
+from tripclock.sources.tables import read_table, spread_over_cores, stream_location, table_path
 from tripclock.sources.trips import read_trips, read_trips_csv, write_trips_csv
 from tripclock.streaming.lookups import lookup_stream, start_lookup_answers
 from tripclock.streaming.refresh import start_hourly_refresh, typed_trip_stream
@@ -279,8 +279,9 @@ def overwrite_twice(spark: SparkSession, tables: str) -> DataFrame:
 def stream_typed_trip_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the typed trips, republish complete hourly counts per micro-batch, return the newest run."""
     work = fresh_dir(spark, "typed-refresh")
+    folder, name_glob = stream_location(spark, table_path(tables, "taxi_trips"))
     query = start_hourly_refresh(
-        typed_trip_stream(spark, tables, "taxi_trips.parquet"),
+        typed_trip_stream(spark, folder, name_glob),
         f"{work}/results",
         f"{work}/checkpoint",
         trigger={"availableNow": True},
@@ -358,8 +359,9 @@ def replay_lookups_as_of(spark: SparkSession, tables: str) -> DataFrame:
 def stream_lookups(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the lookup log, append one answer per row to a table, and return that table."""
     work = fresh_dir(spark, "lookup-answers")
+    folder, name_glob = stream_location(spark, table_path(tables, "hour_lookups"))
     query = start_lookup_answers(
-        lookup_stream(spark, tables, "hour_lookups.parquet"),
+        lookup_stream(spark, folder, name_glob),
         _results(spark, tables),
         f"{work}/answers",
         f"{work}/checkpoint",

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripclock.functions.cells import cell_at, split_cells, typed_cell
+from tripclock.functions.cells import cell_at, line_form, split_cells, typed_cell
 from tripclock.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
 # Files listed up to this many are broadcast as a per-file table (~100 bytes a row).
@@ -139,29 +139,42 @@ def trip_lines(
 
 
 CELL_PREFIX = "_cell"
+FORMS_KNOWN = "_forms_known"
 
 
-def with_cells(trips: DataFrame, keep: list[str], schema: StructType = TRIP_SCHEMA) -> DataFrame:
-    """Project ``keep``, ``line``, ``n_cells`` and one unquoted cell column per schema field.
+def with_cells(
+    trips: DataFrame, keep: list[str], schema: StructType = TRIP_SCHEMA, count_cells: bool = False
+) -> DataFrame:
+    """Project ``keep``, a forms flag, one unquoted cell column per schema field and,
+    with ``count_cells``, ``n_cells``.
 
     The line is split once and each cell is unquoted once, in projections of
     their own: a cell is then read by several checks without being recomputed,
     even inside conditional expressions where common-subexpression elimination
-    does not reach.
+    does not reach. Only requested columns are passed on, which lets Spark
+    generate each projection as its own small method.
     """
-    split = trips.select(*keep, "line", split_cells("line").alias("_cells"))
+    form = line_form([f.dataType for f in schema.fields])
+    split = trips.select(
+        *keep, split_cells("line").alias("_cells"), F.col("line").rlike(form).alias(FORMS_KNOWN)
+    )
+    counted = [F.size("_cells").cast("int").alias("n_cells")] if count_cells else []
     return split.select(
         *keep,
-        "line",
-        F.size("_cells").cast("int").alias("n_cells"),
+        FORMS_KNOWN,
+        *counted,
         *[cell_at(F.col("_cells"), i).alias(f"{CELL_PREFIX}{i}") for i in range(len(schema.fields))],
     )
 
 
 def typed_trip_columns(schema: StructType = TRIP_SCHEMA) -> list[Column]:
-    """The trip columns typed by the fixed schema from the cell columns of :func:`with_cells`."""
+    """The trip columns typed by the fixed schema from the cell columns of :func:`with_cells`.
+
+    Lines whose every cell already has its form (one regular expression over
+    the line, true for almost all lines) skip the per-cell form checks.
+    """
     return [
-        typed_cell(F.col(f"{CELL_PREFIX}{i}"), field.dataType).alias(field.name)
+        typed_cell(F.col(f"{CELL_PREFIX}{i}"), field.dataType, F.col(FORMS_KNOWN)).alias(field.name)
         for i, field in enumerate(schema.fields)
     ]
 

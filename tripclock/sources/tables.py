@@ -36,3 +36,18 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Folder and file-name filter to stream the Parquet table stored at ``path``.
+
+    A file stream reads a folder: a table stored as a folder of part files is
+    streamed as it is, a table stored as a single file is streamed from its
+    folder with a filter on its name.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return path, "*.parquet"
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return folder, name

@@ -1,4 +1,4 @@
-"""Helpers: compare a Spark DataFrame with DuckDB reference SQL over the same tables."""
+"""Helpers: compare a Spark DataFrame with DuckDB test SQL over the same tables."""
 
 from __future__ import annotations
 

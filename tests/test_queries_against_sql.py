@@ -1,4 +1,4 @@
-"""Every job over a table folder against its reference SQL in DuckDB."""
+"""Every job over a table folder against its test SQL in DuckDB."""
 
 import pytest
 

@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 from tripclock.functions.timestamps import hour_of_day
 from tripclock.schema import COUNT_COLUMN, HOUR_COLUMN, PICKUP_COLUMN
 
-# Reference SQL of the hourly counts over a ``taxi_trips`` view.
+# Test SQL of the hourly counts over a ``taxi_trips`` view.
 HOURLY_COUNTS_SQL = """
 SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trip_count
 FROM taxi_trips
 GROUP BY 1
 """
 
-# Reference SQL of the trips with their pickup hour.
+# Test SQL of the trips with their pickup hour.
 WITH_PICKUP_HOUR_SQL = """
 SELECT *, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour FROM taxi_trips
 """
 
-# Reference SQL of the input row count.
+# Test SQL of the input row count.
 ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM taxi_trips"
 
-# Reference SQL of the hourly counts next to the input row count.
+# Test SQL of the hourly counts next to the input row count.
 HOURLY_WITH_INPUT_ROWS_SQL = """
 SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trip_count,
        (SELECT count(*) FROM taxi_trips) AS input_rows

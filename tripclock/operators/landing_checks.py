@@ -190,7 +190,7 @@ def checked_hourly_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     return count_trip_lines_by(lines, files, hour, "pickup_hour", accept=header_names_match("header"))
 
 
-# Reference SQL (DuckDB) pieces shared by the landing checks.
+# Test SQL (DuckDB) pieces shared by the landing checks.
 _PICKUP_CELL_SQL = """regexp_replace(cells[2], '^"(.*)"$', '\\1')"""
 _FLEXIBLE_FORM_SQL = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?'"
 _FLEXIBLE_PICKUP_SQL = (
@@ -204,7 +204,7 @@ _HEADER_OK_SQL = (
     + "], false)"
 )
 
-# Reference SQL of the malformed trip lines.
+# Test SQL of the malformed trip lines.
 CSV_PERMISSIVE_SQL = (
     landing.LANDING_TRIP_LINES_SQL
     + ", checked AS (SELECT file_path, line_no, CAST(len(cells) AS INTEGER) AS n_cells, list_filter(["
@@ -220,20 +220,20 @@ CSV_PERMISSIVE_SQL = (
     + " SELECT * FROM checked WHERE n_cells <> 19 OR len(bad_columns) > 0"
 )
 
-# Reference SQL of the landing files whose header names the columns wrongly.
+# Test SQL of the landing files whose header names the columns wrongly.
 HEADER_NAME_CHECK_SQL = (
     landing.LANDING_TRIP_LINES_SQL
     + f"SELECT file_path, header FROM headers WHERE NOT {_HEADER_OK_SQL}"
 )
 
-# Reference SQL of the trip lines per landing file.
+# Test SQL of the trip lines per landing file.
 LANDING_TRIP_COUNTS_SQL = (
     landing.LANDING_TRIP_LINES_SQL
     + "SELECT f.file_path, count(t.line_no) AS trips FROM landing_files f "
     "LEFT JOIN trip_lines t ON f.file_path = t.file_path GROUP BY f.file_path"
 )
 
-# Reference SQL of the landing files without trips.
+# Test SQL of the landing files without trips.
 REQUIRE_ROWS_SQL = (
     landing.LANDING_TRIP_LINES_SQL
     + "SELECT f.file_path, h.header IS NOT NULL AS has_header FROM landing_files f "
@@ -241,7 +241,7 @@ REQUIRE_ROWS_SQL = (
     "WHERE f.file_path NOT IN (SELECT file_path FROM trip_lines)"
 )
 
-# Reference SQL of each trip line's pickup text parsed by yyyy-MM-dd HH:mm:ss.
+# Test SQL of each trip line's pickup text parsed by yyyy-MM-dd HH:mm:ss.
 PARSE_TIMESTAMP_SQL = (
     landing.LANDING_TRIP_LINES_SQL
     + "SELECT file_path, line_no, NULLIF(cells[2], '') AS pickup_text, "
@@ -249,7 +249,7 @@ PARSE_TIMESTAMP_SQL = (
     "THEN TRY_CAST(cells[2] AS TIMESTAMP) END AS pickup_ts FROM trip_lines"
 )
 
-# Reference SQL of the per-file quality report.
+# Test SQL of the per-file quality report.
 VALIDATE_LANDING_FILES_SQL = (
     landing.LANDING_TRIP_LINES_SQL
     + ", per_file AS (SELECT file_path, count(*) AS trips, "
@@ -263,7 +263,7 @@ VALIDATE_LANDING_FILES_SQL = (
     "LEFT JOIN headers h ON f.file_path = h.file_path"
 )
 
-# Reference SQL of the quarantined trip lines.
+# Test SQL of the quarantined trip lines.
 QUARANTINE_BAD_LINES_SQL = (
     landing.LANDING_TRIP_LINES_SQL
     + f"SELECT file_path, line_no, line, CASE WHEN NULLIF({_PICKUP_CELL_SQL}, '') IS NULL "
@@ -271,21 +271,21 @@ QUARANTINE_BAD_LINES_SQL = (
     f"WHERE ({_FLEXIBLE_PICKUP_SQL}) IS NULL"
 )
 
-# Reference SQL of the trips per pickup hour over the landing lines.
+# Test SQL of the trips per pickup hour over the landing lines.
 LANDING_HOURLY_COUNTS_SQL = (
     landing.LANDING_TRIP_LINES_SQL
     + f"SELECT CAST(hour({_FLEXIBLE_PICKUP_SQL}) AS INTEGER) AS pickup_hour, count(*) AS trip_count "
     "FROM trip_lines GROUP BY 1"
 )
 
-# Reference SQL of the trips per pickup hour over files with a correct header.
+# Test SQL of the trips per pickup hour over files with a correct header.
 CHECKED_HOURLY_COUNTS_SQL = (
     landing.LANDING_TRIP_LINES_SQL
     + f"SELECT CAST(hour({_FLEXIBLE_PICKUP_SQL}) AS INTEGER) AS pickup_hour, count(*) AS trip_count "
     f"FROM trip_lines t JOIN headers h ON t.file_path = h.file_path WHERE {_HEADER_OK_SQL} GROUP BY 1"
 )
 
-# Reference SQL of the trips per pickup hour parsed strictly by yyyy-MM-dd HH:mm:ss.
+# Test SQL of the trips per pickup hour parsed strictly by yyyy-MM-dd HH:mm:ss.
 PATTERN_HOURLY_COUNTS_SQL = (
     landing.LANDING_TRIP_LINES_SQL
     + "SELECT CAST(hour(CASE WHEN regexp_full_match(cells[2], "
@@ -294,7 +294,7 @@ PATTERN_HOURLY_COUNTS_SQL = (
     "FROM trip_lines GROUP BY 1"
 )
 
-# Reference SQL of the trips per New York pickup hour, stated offsets honoured.
+# Test SQL of the trips per New York pickup hour, stated offsets honoured.
 ZONED_HOURLY_COUNTS_SQL = (
     landing.LANDING_TRIP_LINES_SQL
     + r""", instants AS (

@@ -17,7 +17,7 @@ from tripclock.functions.timestamps import is_valid_hour
 from tripclock.operators.stored import latest_count_per_hour
 from tripclock.schema import COUNT_COLUMN, HOUR_COLUMN
 
-# Reference SQL of every logged request answered against the current results.
+# Test SQL of every logged request answered against the current results.
 ANSWER_LOGGED_LOOKUPS_SQL = """
 WITH requests AS (SELECT DISTINCT request_id, hour FROM hour_lookups),
 newest AS (
@@ -32,7 +32,7 @@ SELECT r.request_id, r.hour,
 FROM requests r LEFT JOIN newest n ON r.hour = n.pickup_hour
 """
 
-# Reference SQL of every logged request replayed against the results stored by its time.
+# Test SQL of every logged request replayed against the results stored by its time.
 ANSWER_LOOKUPS_AS_OF_SQL = """
 WITH requests AS (SELECT DISTINCT request_id, requested_at, hour FROM hour_lookups),
 ranked AS (

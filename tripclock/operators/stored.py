@@ -16,19 +16,19 @@ from tripclock.functions.documents import count_document
 from tripclock.functions.timestamps import is_valid_hour
 from tripclock.schema import COUNT_COLUMN, FIRST_HOUR, HOUR_COLUMN, LAST_HOUR
 
-# Reference SQL of the stored rows as clients see them.
+# Test SQL of the stored rows as clients see them.
 HIDE_INTERNAL_COLUMNS_SQL = "SELECT pickup_hour, trip_count FROM result_docs"
 
-# Reference SQL of one hour's stored history (hour 19).
+# Test SQL of one hour's stored history (hour 19).
 FILTER_BY_HOUR_SQL = "SELECT * FROM result_docs WHERE pickup_hour = 19"
 
-# Reference SQL of the newest stored row of hour 19.
+# Test SQL of the newest stored row of hour 19.
 LOOKUP_HOUR_SQL = """
 SELECT pickup_hour, trip_count FROM result_docs WHERE pickup_hour = 19
 ORDER BY run_id DESC, written_at DESC, doc_id DESC LIMIT 1
 """
 
-# Reference SQL of the newest run's counts, one row per hour.
+# Test SQL of the newest run's counts, one row per hour.
 LATEST_RUN_RESULTS_SQL = """
 SELECT run_id, pickup_hour, trip_count FROM (
   SELECT *, row_number() OVER (PARTITION BY pickup_hour ORDER BY written_at DESC, doc_id DESC) AS rn
@@ -36,7 +36,7 @@ SELECT run_id, pickup_hour, trip_count FROM (
 ) WHERE rn = 1
 """
 
-# Reference SQL of the newest stored count of every hour.
+# Test SQL of the newest stored count of every hour.
 LATEST_COUNT_PER_HOUR_SQL = """
 SELECT run_id, pickup_hour, trip_count FROM (
   SELECT *, row_number() OVER (PARTITION BY pickup_hour
@@ -45,7 +45,7 @@ SELECT run_id, pickup_hour, trip_count FROM (
 ) WHERE rn = 1
 """
 
-# Reference SQL of the per-run summary.
+# Test SQL of the per-run summary.
 RUN_HISTORY_SUMMARY_SQL = """
 SELECT run_id, count(*) AS documents,
        CAST(count(DISTINCT pickup_hour) AS INTEGER) AS distinct_hours,
@@ -56,14 +56,14 @@ SELECT run_id, count(*) AS documents,
 FROM result_docs r GROUP BY run_id
 """
 
-# Reference SQL of the stored rows as JSON documents.
+# Test SQL of the stored rows as JSON documents.
 SERVE_ALL_RESULTS_SQL = """
 SELECT '{"pickup_hour":' || coalesce(CAST(pickup_hour AS VARCHAR), 'null')
        || ',"trip_count":' || CAST(trip_count AS VARCHAR) || '}' AS document
 FROM result_docs
 """
 
-# Reference SQL of the newest stored row of hour 19 as a JSON document.
+# Test SQL of the newest stored row of hour 19 as a JSON document.
 SERVE_HOUR_LOOKUP_SQL = """
 SELECT '{"pickup_hour":' || CAST(pickup_hour AS VARCHAR)
        || ',"trip_count":' || CAST(trip_count AS VARCHAR) || '}' AS document

@@ -37,7 +37,7 @@ from tripclock.streaming.refresh import start_hourly_refresh, typed_trip_stream
 # The hour the single-hour jobs look up unless told otherwise: the evening peak.
 DEFAULT_LOOKUP_HOUR = 19
 
-# Reference SQL (DuckDB) of the hourly counts stored twice by appending, as runs 1 and 2.
+# Test SQL (DuckDB) of the hourly counts stored twice by appending, as runs 1 and 2.
 APPEND_TWICE_SQL = """
 WITH counts AS (
   SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trip_count
@@ -47,7 +47,7 @@ UNION ALL
 SELECT CAST(2 AS BIGINT) AS run_id, pickup_hour, trip_count FROM counts
 """
 
-# Reference SQL of the hourly counts of the typed trips as JSON documents.
+# Test SQL of the hourly counts of the typed trips as JSON documents.
 HOURLY_DOCUMENTS_SQL = """
 SELECT '{"pickup_hour":' || coalesce(CAST(pickup_hour AS VARCHAR), 'null')
        || ',"trip_count":' || CAST(trip_count AS VARCHAR) || '}' AS document
@@ -55,17 +55,17 @@ FROM (SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*
       FROM taxi_trips GROUP BY 1)
 """
 
-# Reference SQL of the pickup hour of every typed trip.
+# Test SQL of the pickup hour of every typed trip.
 PICKUP_HOURS_SQL = """
 SELECT tpep_pickup_datetime, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour FROM taxi_trips
 """
 
-# Reference SQL of the logged lookups marked valid or not.
+# Test SQL of the logged lookups marked valid or not.
 VALID_LOOKUP_HOURS_SQL = """
 SELECT request_id, hour, coalesce(hour BETWEEN 0 AND 23, false) AS is_valid FROM hour_lookups
 """
 
-# Reference SQL of the per-column NULL counts of the typed trips.
+# Test SQL of the per-column NULL counts of the typed trips.
 MISSING_VALUES_SQL = (
     " UNION ALL ".join(
         f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE \"{name}\" IS NULL) AS null_count, "

@@ -11,13 +11,13 @@ from tripclock.sources.landing import read_landing_csv
 FULL_DUMP = "landing/trips/yellow_full_dump.csv"
 SAMPLE_LINES = 10_001
 
-# Reference SQL (DuckDB) of the sample lines.
+# Test SQL (DuckDB) of the sample lines.
 HEAD_SAMPLE_SQL = """
 SELECT line_no, line FROM trip_csv_lines
 WHERE file_path = 'landing/trips/yellow_full_dump.csv' ORDER BY line_no LIMIT 10001
 """
 
-# Reference SQL of the sample's trips per pickup hour.
+# Test SQL of the sample's trips per pickup hour.
 SMALL_SAMPLE_COUNTS_SQL = r"""
 WITH sample AS (
   SELECT line_no, line FROM trip_csv_lines

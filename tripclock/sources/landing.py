@@ -276,7 +276,7 @@ def _typed_cell_sql(position: int, kind: str) -> str:
     return f"CASE WHEN regexp_full_match({cell}, '{form}') THEN TRY_CAST({cell} AS {sql_type}) END"
 
 
-# Reference SQL (DuckDB) of the trip lines of every landing file: blank lines and
+# Test SQL (DuckDB) of the trip lines of every landing file: blank lines and
 # each file's first non-blank line (its header) left out, ``cells`` split at commas.
 LANDING_TRIP_LINES_SQL = r"""
 WITH non_blank AS (
@@ -292,7 +292,7 @@ trip_lines AS (
   WHERE n.line_no > h.header_no)
 """
 
-# Reference SQL of every trip line typed by the fixed 19-column schema.
+# Test SQL of every trip line typed by the fixed 19-column schema.
 CSV_SCAN_SQL = (
     LANDING_TRIP_LINES_SQL
     + "SELECT file_path, line_no, "

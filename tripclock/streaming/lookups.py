@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripclock.operators.lookups import answer_requests, answerable_counts
 from tripclock.schema import LOOKUP_SCHEMA
 
-# Reference SQL (DuckDB) of one answer per logged request row, repeats answered again.
+# Test SQL (DuckDB) of one answer per logged request row, repeats answered again.
 STREAM_LOOKUP_ANSWERS_SQL = """
 WITH newest AS (
   SELECT pickup_hour, trip_count FROM (

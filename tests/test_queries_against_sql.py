@@ -52,6 +52,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, scale, job, sql):
+def test_job_matches_test_sql(spark, scale, job, sql):
     folder = tables_dir(scale)
     assert_same_rows(job(spark, folder), sql, folder)

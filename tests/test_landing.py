@@ -147,3 +147,36 @@ def test_malformed_line_report(spark):
         for r in landing_checks.malformed_trip_lines(lines, listing).collect()
     )
     assert rows == [(3, 19, ["passenger_count"]), (4, 2, ["tpep_pickup_datetime"]), (5, 20, [])]
+
+
+def test_sample_file_keeps_line_order_blank_lines_and_header(spark, scratch):
+    from tripclock.plans.sample import head_sample, write_sample
+
+    header = ",".join(TRIP_COLUMNS)
+    body = [f"1,2015-01-01 {h:02d}:00:00" for h in range(24)] * 3
+    lines, _ = lines_frame(spark, {"dump.csv": [header, ""] + body, "other.csv": [header, "9,x"]})
+    sample = head_sample(lines, "dump.csv", n=30)
+    path = os.path.join(scratch, "sample")
+    write_sample(sample, path)
+    parts = [p for p in os.listdir(path) if p.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(path, parts[0]), encoding="utf-8") as f:
+        text = f.read().split("\n")[:-1]
+    assert text == ([header, ""] + body)[:30]
+
+
+def test_quarantine_outcome_keeps_every_trip_line_once(spark):
+    header = ",".join(TRIP_COLUMNS)
+    lines, listing = lines_frame(
+        spark,
+        {"f.csv": [header, "1,2015-01-01 10:00:00,x", "1,,x", "1,junk,x", "1", '1,"2015-01-01 11:00:00"']},
+    )
+    tagged = landing_checks.quarantine_outcome(landing.trip_lines(lines, listing))
+    rows = sorted((r.line_no, r.outcome, r.reason, r.tpep_pickup_datetime is not None) for r in tagged.collect())
+    assert rows == [
+        (2, "clean", None, True),
+        (3, "quarantine", "missing", False),
+        (4, "quarantine", "invalid", False),
+        (5, "quarantine", "missing", False),
+        (6, "clean", None, True),
+    ]

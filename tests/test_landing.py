@@ -180,3 +180,26 @@ def test_quarantine_outcome_keeps_every_trip_line_once(spark):
         (5, "quarantine", "missing", False),
         (6, "clean", None, True),
     ]
+
+
+def test_redelivered_files(spark):
+    header = ",".join(TRIP_COLUMNS)
+    trips = [f"1,2015-01-01 {h:02d}:00:00" for h in (1, 2, 2, 3)]
+    rows = {
+        "a.csv": [header] + trips,
+        "b.csv": ["", header] + trips[::-1],  # same trips, other order and a blank line
+        "c.csv": [header] + trips[:3] + ["1,2015-01-01 04:00:00"],  # one trip differs
+        "d.csv": [header] + trips + [""],
+        "e.csv": [header],
+        "f.csv": [header],
+    }
+    lines = spark.createDataFrame(
+        [(p, i + 1, line) for p, ls in rows.items() for i, line in enumerate(ls)],
+        "file_path string, line_no bigint, line string",
+    )
+    arrivals = {"a.csv": 3, "b.csv": 1, "c.csv": 2, "d.csv": 4, "e.csv": 5, "f.csv": 6}
+    listing = spark.createDataFrame(
+        [(p, f"2015-01-0{d} 00:00:00") for p, d in arrivals.items()], "file_path string, arrived_at string"
+    ).withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
+    got = sorted(tuple(r) for r in landing_checks.redelivered_landing_files(lines, listing).collect())
+    assert got == [("a.csv", "b.csv", 4), ("d.csv", "b.csv", 4)]

@@ -8,7 +8,7 @@ Per-line reports type each trip line with built-in column functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripclock.functions.cells import cell_at, cell_is_valid, split_cells
@@ -190,6 +190,63 @@ def checked_hourly_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     return count_trip_lines_by(lines, files, hour, "pickup_hour", accept=header_names_match("header"))
 
 
+def redelivered_landing_files(
+    lines: DataFrame, files: DataFrame, max_broadcast_files: int = landing.MAX_BROADCAST_FILES
+) -> DataFrame:
+    """Landing files that re-deliver the trips of an earlier-arrived file: ``file_path,
+    original_path, trips``.
+
+    A file is a re-delivery when its trip lines, as a multiset, equal those of
+    the earliest-arrived file (then least path) with the same content; a run
+    over the folder counts those trips twice. Files without trips are left out.
+
+    Each file gets a fingerprint (trip count and two independent hash sums) from
+    one map-side-combined aggregation; only files sharing a fingerprint are then
+    compared line by line with their group's earliest file, so only candidate
+    files' lines are ever shuffled.
+    """
+    trips = trip_lines(lines, files)
+    modulus = F.lit(2147483647)
+    fingerprints = landing.listed_only(
+        trips.groupBy("file_path").agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum(F.pmod(F.xxhash64("line"), modulus)).alias("_h1"),
+            F.sum(F.pmod(F.hash("line"), modulus)).alias("_h2"),
+        ),
+        files,
+    ).join(files.select("file_path", "arrived_at"), "file_path")
+    same_content = Window.partitionBy("trips", "_h1", "_h2")
+    candidates = (
+        fingerprints.withColumn("_files", F.count(F.lit(1)).over(same_content))
+        .where(F.col("_files") > 1)
+        .withColumn(
+            "original_path",
+            F.first("file_path").over(same_content.orderBy("arrived_at", "file_path")),
+        )
+        .select("file_path", "original_path", "trips")
+    )
+    candidate_lines = trips.join(
+        landing.bounded_broadcast(candidates.select("file_path", "original_path"), files, max_broadcast_files),
+        "file_path",
+    )
+    counts = candidate_lines.groupBy("file_path", "original_path", "line").agg(F.count(F.lit(1)).alias("_n"))
+    originals = counts.where(F.col("file_path") == F.col("original_path")).select(
+        "original_path", "line", F.col("_n").alias("_original_n")
+    )
+    differing = (
+        counts.where(F.col("file_path") != F.col("original_path"))
+        .join(originals, ["original_path", "line"], "left")
+        .where(F.col("_original_n").isNull() | (F.col("_original_n") != F.col("_n")))
+        .select("file_path")
+        .distinct()
+    )
+    return (
+        candidates.where(F.col("file_path") != F.col("original_path"))
+        .join(differing, "file_path", "left_anti")
+        .select("file_path", "original_path", F.col("trips").cast("bigint").alias("trips"))
+    )
+
+
 # Test SQL (DuckDB) pieces shared by the landing checks.
 _PICKUP_CELL_SQL = """regexp_replace(cells[2], '^"(.*)"$', '\\1')"""
 _FLEXIBLE_FORM_SQL = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?'"
@@ -312,3 +369,14 @@ utc AS (
 SELECT CAST(hour(timezone('America/New_York', instant)) AS INTEGER) AS pickup_hour, count(*) AS trip_count
 FROM utc GROUP BY 1"""
 )
+
+# Test SQL of the re-delivered landing files.
+REDELIVERED_LANDING_FILES_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + """, content AS (SELECT file_path, list(line ORDER BY line) AS lines FROM trip_lines GROUP BY 1),
+ranked AS (
+  SELECT c.file_path, CAST(len(c.lines) AS BIGINT) AS trips,
+         first_value(c.file_path) OVER (PARTITION BY c.lines ORDER BY f.arrived_at, c.file_path) AS original_path
+  FROM content c JOIN landing_files f ON c.file_path = f.file_path)
+SELECT file_path, original_path, trips FROM ranked WHERE file_path <> original_path"""
+)

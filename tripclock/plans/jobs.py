@@ -122,6 +122,11 @@ def list_empty_landing_files(spark: SparkSession, tables: str) -> DataFrame:
     return landing_checks.empty_landing_files(lines, files)
 
 
+def list_redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Landing files whose trips repeat an earlier-arrived file, with the file they repeat."""
+    return landing_checks.redelivered_landing_files(_lines(spark, tables), _files(spark, tables))
+
+
 def count_landing_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Trip lines per landing file, 0 for files without trips."""
     return landing_checks.landing_trip_counts(_lines(spark, tables), _files(spark, tables))

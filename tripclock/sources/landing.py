@@ -106,7 +106,7 @@ def listed_only(per_file: DataFrame, files: DataFrame) -> DataFrame:
     return per_file.join(files.select("file_path"), "file_path")
 
 
-def _bounded_broadcast(per_file: DataFrame, files: DataFrame, max_files: int) -> DataFrame:
+def bounded_broadcast(per_file: DataFrame, files: DataFrame, max_files: int) -> DataFrame:
     """Broadcast a per-file table when the listing proves it has few enough rows.
 
     ``per_file`` is restricted to listed files, so its row count is at most the
@@ -127,7 +127,7 @@ def trip_lines(
     Blank lines and each file's header line are left out; repeated and
     malformed lines stay.
     """
-    headers = _bounded_broadcast(
+    headers = bounded_broadcast(
         file_headers(lines).select("file_path", "header_no"), files, max_broadcast_files
     )
     return (

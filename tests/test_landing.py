@@ -77,7 +77,7 @@ def test_header_is_first_non_blank_line(spark):
             "blank-first.csv": ["", "   ", header, "1,2015-01-01 10:00:00", "", "1,2015-01-01 11:00:00"],
             "header-only.csv": [header],
             "blank-only.csv": ["", " "],
-            "bom.csv": ["﻿" + header, "2,2015-01-02 03:04:05"],
+            "bom.csv": ["\ufeff" + header, "2,2015-01-02 03:04:05"],
             "swapped.csv": [header.replace("tpep_pickup_datetime,tpep_dropoff_datetime",
                                            "tpep_dropoff_datetime,tpep_pickup_datetime"), "1,x"],
             "spaced.csv": [" VENDORID , " + header.split(",", 1)[1], "1,2015-01-01 10:00:00"],

@@ -255,7 +255,7 @@ _FLEXIBLE_PICKUP_SQL = (
     f"THEN TRY_CAST({_PICKUP_CELL_SQL} AS TIMESTAMP) END"
 )
 _HEADER_OK_SQL = (
-    "coalesce(list_transform(string_split(regexp_replace(header, '^﻿', ''), ','), "
+    "coalesce(list_transform(string_split(regexp_replace(header, '^\ufeff', ''), ','), "
     r"lambda x: lower(regexp_replace(x, '^\s+|\s+$', '', 'g'))) = ["
     + ", ".join(f"'{c.lower()}'" for c in TRIP_SCHEMA.fieldNames())
     + "], false)"

@@ -31,7 +31,7 @@ from tripclock.schema import TRIP_COLUMNS, TRIP_SCHEMA
 MAX_BROADCAST_FILES = 1_000_000
 
 BLANK_LINE = r"^\s*$"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_landing_csv(
@@ -200,7 +200,7 @@ def count_trip_lines_by(
 ) -> DataFrame:
     """Count trip lines per value of ``key`` (a per-line expression), NULL a group.
 
-    The lines are scanned once and never joined or partitioned by file: counts
+    The lines are scanned once and never shuffled or joined as lines: counts
     are first taken per ``(file_path, key)`` with map-side combine, each file's
     header line is subtracted from the group it fell into, and the per-file
     counts are summed per key. ``accept``, a per-file condition on the

@@ -54,3 +54,21 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     assert sum(batch.values()) == 12
     first_run = {r.pickup_hour: r.trip_count for r in read_results(spark, results).where(F.col("run_id") == 0).collect()}
     assert first_run == {1: 1, 2: 2, None: 1}
+
+
+def test_refresh_keeps_state_small_and_restores_the_session(spark, scratch):
+    source = os.path.join(scratch, "trips")
+    os.makedirs(source)
+    write_part(spark, source, "p0", [3, 3, 4, None], 1_000_000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = start_hourly_refresh(
+        typed_trip_stream(spark, source, "p*.parquet"),
+        os.path.join(scratch, "results"), os.path.join(scratch, "checkpoint"),
+        trigger={"availableNow": True}, state_partitions=2,
+    )
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] == 3
+    assert state["numShufflePartitions"] == 2
+    assert newest(spark, os.path.join(scratch, "results")) == {3: 2, 4: 1, None: 1}

@@ -17,6 +17,7 @@ from tripclock.schema import TRIP_SCHEMA
 from tripclock.sources.results import write_run
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def landing_trip_stream(
@@ -50,12 +51,20 @@ def start_hourly_refresh(
     checkpoint_path: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    state_partitions: int = 1,
 ) -> StreamingQuery:
     """Start republishing complete hourly counts of a trip stream as one run per micro-batch.
 
     ``trigger`` takes the keyword of ``DataStreamWriter.trigger``; the default
     refreshes every 10 seconds, ``{"availableNow": True}`` consumes what is
     there and stops.
+
+    Each task pre-aggregates its rows to at most 25 counts before the shuffle,
+    and the state holds at most 25 counters, so it is kept in
+    ``state_partitions`` partitions instead of one per shuffle partition of
+    the session. A stream captures the session's settings when it starts (and
+    keeps the state layout in its checkpoint), so the setting is applied for
+    the start only and the caller's value is restored right after.
     """
 
     def publish(counts: DataFrame, batch_id: int) -> None:
@@ -70,4 +79,10 @@ def start_hourly_refresh(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    conf = trips.sparkSession.conf
+    previous = conf.get(SHUFFLE_PARTITIONS)
+    conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, previous)

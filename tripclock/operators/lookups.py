@@ -119,10 +119,13 @@ def answer_lookups_as_of(
        writes before requests at equal times, gives each request its answer.
 
     The windows are keyed by hour and bucket, so a hot hour is spread over as
-    many tasks as it has buckets; window partitions spill when large.
+    many tasks as it has buckets; window partitions spill when large. A
+    request logged twice repeats its whole row, so its copies share hour and
+    bucket and are reduced to one inside those partitions: the request log is
+    shuffled once.
     """
-    requests = distinct_requests(lookups).withColumn(
-        "bucket", _bucket(F.col("requested_at"), bucket_hours)
+    requests = lookups.select(
+        "request_id", "requested_at", "hour", _bucket(F.col("requested_at"), bucket_hours).alias("bucket")
     )
     best = F.struct("run_id", "written_at", "doc_id", COUNT_COLUMN)
     writes = (
@@ -177,9 +180,12 @@ def answer_lookups_as_of(
         .otherwise(F.lit("not_found"))
     )
     valid = is_valid_hour("hour")
+    copies = Window.partitionBy("hour", "bucket", "request_id").orderBy("t")
     return (
         events.withColumn("found", F.max("best").over(so_far))
         .where(F.col("tag") == 2)
+        .withColumn("_copy", F.row_number().over(copies))
+        .where(F.col("_copy") == 1)
         .select(
             "request_id",
             F.col("t").alias("requested_at"),

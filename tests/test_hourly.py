@@ -21,6 +21,7 @@ PUBLISHED_COUNTS = {
 
 
 def test_golden_published_counts(spark, scratch):
+    # Trips made up for the test: the published number of pickups in each hour, spread over dates.
     rng = random.Random(3)
     lines = [",".join(TRIP_COLUMNS)]
     for hour, n in PUBLISHED_COUNTS.items():

@@ -11,7 +11,7 @@ from tripclock.plans.batch import run_hourly_batch
 from tripclock.schema import TRIP_COLUMNS
 from tripclock.sources import landing
 
-# A three-column stand-in for a trip file, one case of dirty text per line.
+# A three-column stand-in for a trip file, one case of dirty text per line (made up for the test).
 DIRTY_LINES = [
     "id,t,n",
     "1,2015-01-15 19:05:39,1",

@@ -10,6 +10,7 @@ from tripclock.schema import RESULT_SCHEMA
 
 
 def make_history(spark, rng, n_rows):
+    """Random stored rows made up for the test, with ties in write time and invalid hours."""
     base = dt.datetime(2015, 2, 1)
     rows = []
     for i in range(n_rows):
@@ -20,6 +21,7 @@ def make_history(spark, rng, n_rows):
 
 
 def make_requests(spark, rng, n_rows):
+    """Random logged requests made up for the test, some logged twice."""
     base = dt.datetime(2015, 2, 1)
     rows = []
     for i in range(n_rows):

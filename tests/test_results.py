@@ -62,6 +62,7 @@ def test_next_run_id_of_missing_table(spark, scratch):
 
 
 def history(spark):
+    # A stored history made up for the test: three runs, one retried append.
     rows = [
         ("a1", 1, "2015-02-01 10:00:00", 19, 100),
         ("a2", 1, "2015-02-01 10:00:00", None, 4),

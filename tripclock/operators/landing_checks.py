@@ -201,20 +201,41 @@ def redelivered_landing_files(
     over the folder counts those trips twice. Files without trips are left out.
 
     Each file gets a fingerprint (trip count and two independent hash sums) from
-    one map-side-combined aggregation; only files sharing a fingerprint are then
-    compared line by line with their group's earliest file, so only candidate
+    one map-side-combined aggregation over its lines, the header's share taken
+    out; only files sharing a fingerprint are then compared line by line with
+    their group's earliest file, so the lines are read twice and only candidate
     files' lines are ever shuffled.
     """
-    trips = trip_lines(lines, files)
     modulus = F.lit(2147483647)
-    fingerprints = landing.listed_only(
-        trips.groupBy("file_path").agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.sum(F.pmod(F.xxhash64("line"), modulus)).alias("_h1"),
-            F.sum(F.pmod(F.hash("line"), modulus)).alias("_h2"),
-        ),
-        files,
-    ).join(files.select("file_path", "arrived_at"), "file_path")
+    non_blank = lines.where(~landing.is_blank("line")).select(
+        "file_path",
+        "line_no",
+        "line",
+        F.pmod(F.xxhash64("line"), modulus).alias("_line_h1"),
+        F.pmod(F.hash("line"), modulus).alias("_line_h2"),
+    )
+    # One aggregation over all non-blank lines; the header (first such line) is
+    # then taken out of the count and of both hash sums.
+    per_file = non_blank.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.min("line_no").alias("header_no"),
+        F.sum("_line_h1").alias("_sum_h1"),
+        F.sum("_line_h2").alias("_sum_h2"),
+        F.min_by("_line_h1", "line_no").alias("_head_h1"),
+        F.min_by("_line_h2", "line_no").alias("_head_h2"),
+    )
+    fingerprints = (
+        landing.listed_only(per_file, files)
+        .select(
+            "file_path",
+            "header_no",
+            (F.col("_lines") - 1).alias("trips"),
+            (F.col("_sum_h1") - F.col("_head_h1")).alias("_h1"),
+            (F.col("_sum_h2") - F.col("_head_h2")).alias("_h2"),
+        )
+        .where(F.col("trips") > 0)
+        .join(files.select("file_path", "arrived_at"), "file_path")
+    )
     same_content = Window.partitionBy("trips", "_h1", "_h2")
     candidates = (
         fingerprints.withColumn("_files", F.count(F.lit(1)).over(same_content))
@@ -223,11 +244,17 @@ def redelivered_landing_files(
             "original_path",
             F.first("file_path").over(same_content.orderBy("arrived_at", "file_path")),
         )
-        .select("file_path", "original_path", "trips")
+        .select("file_path", "original_path", "trips", "header_no")
     )
-    candidate_lines = trips.join(
-        landing.bounded_broadcast(candidates.select("file_path", "original_path"), files, max_broadcast_files),
-        "file_path",
+    candidate_lines = (
+        non_blank.select("file_path", "line_no", "line")
+        .join(
+            landing.bounded_broadcast(
+                candidates.select("file_path", "original_path", "header_no"), files, max_broadcast_files
+            ),
+            "file_path",
+        )
+        .where(F.col("line_no") > F.col("header_no"))
     )
     counts = candidate_lines.groupBy("file_path", "original_path", "line").agg(F.count(F.lit(1)).alias("_n"))
     originals = counts.where(F.col("file_path") == F.col("original_path")).select(

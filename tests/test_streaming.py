@@ -72,3 +72,19 @@ def test_refresh_keeps_state_small_and_restores_the_session(spark, scratch):
     assert state["numRowsTotal"] == 3
     assert state["numShufflePartitions"] == 2
     assert newest(spark, os.path.join(scratch, "results")) == {3: 2, 4: 1, None: 1}
+
+
+def test_refresh_without_history_keeps_only_the_newest_run(spark, scratch):
+    source = os.path.join(scratch, "trips")
+    os.makedirs(source)
+    write_part(spark, source, "p0", [5, 5], 1_000_000)
+    write_part(spark, source, "p1", [6, None], 1_000_100)
+    results = os.path.join(scratch, "results")
+    query = start_hourly_refresh(
+        typed_trip_stream(spark, source, "p*.parquet", max_files_per_trigger=1),
+        results, os.path.join(scratch, "checkpoint"), trigger={"availableNow": True}, keep_history=False,
+    )
+    query.awaitTermination()
+    stored = read_results(spark, results)
+    assert [r.run_id for r in stored.select("run_id").distinct().collect()] == [1]
+    assert newest(spark, results) == {5: 2, 6: 1, None: 1}

@@ -1,7 +1,7 @@
 """Command line: run a batch, keep counts current, or answer the two requests.
 
     python -m tripclock batch --landing PATH --results PATH [--mode append|overwrite|replace_run] [--run-id N]
-    python -m tripclock refresh --landing PATH --results PATH --checkpoint PATH [--once]
+    python -m tripclock refresh --landing PATH --results PATH --checkpoint PATH [--once] [--latest-only]
     python -m tripclock results --results PATH
     python -m tripclock hour --results PATH --hour H
 
@@ -41,6 +41,7 @@ def parser() -> argparse.ArgumentParser:
     refresh.add_argument("--checkpoint", required=True)
     refresh.add_argument("--every", default="10 seconds", help="refresh interval")
     refresh.add_argument("--once", action="store_true", help="consume what has landed, then stop")
+    refresh.add_argument("--latest-only", action="store_true", help="keep only the newest run")
 
     results = commands.add_parser("results", help="print every stored count as a JSON document")
     results.add_argument("--results", required=True)
@@ -60,7 +61,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
         elif args.command == "refresh":
             trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
             query = start_hourly_refresh(
-                landing_trip_stream(spark, args.landing), args.results, args.checkpoint, trigger
+                landing_trip_stream(spark, args.landing), args.results, args.checkpoint, trigger,
+                keep_history=not args.latest_only,
             )
             query.awaitTermination()
         elif args.command == "results":

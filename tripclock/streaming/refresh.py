@@ -52,6 +52,7 @@ def start_hourly_refresh(
     trigger: dict | None = None,
     query_name: str | None = None,
     state_partitions: int = 1,
+    keep_history: bool = True,
 ) -> StreamingQuery:
     """Start republishing complete hourly counts of a trip stream as one run per micro-batch.
 
@@ -65,10 +66,16 @@ def start_hourly_refresh(
     the session. A stream captures the session's settings when it starts (and
     keeps the state layout in its checkpoint), so the setting is applied for
     the start only and the caller's value is restored right after.
+
+    With ``keep_history`` every micro-batch adds its run and a retried
+    micro-batch replaces only its own; without it each micro-batch overwrites
+    the table, which then holds only the newest run (for frequent refreshes,
+    where one run per micro-batch would pile up small files).
     """
+    mode = "replace_run" if keep_history else "overwrite"
 
     def publish(counts: DataFrame, batch_id: int) -> None:
-        write_run(counts, result_path, run_id=batch_id, mode="replace_run")
+        write_run(counts, result_path, run_id=batch_id, mode=mode)
 
     writer = (
         hourly_counts(trips)

@@ -15,6 +15,7 @@ CASES = [
     (jobs.list_empty_landing_files, landing_checks.REQUIRE_ROWS_SQL),
     (jobs.count_landing_trips, landing_checks.LANDING_TRIP_COUNTS_SQL),
     (jobs.list_redelivered_files, landing_checks.REDELIVERED_LANDING_FILES_SQL),
+    (jobs.trips_per_hour_without_redeliveries, landing_checks.HOURLY_COUNTS_WITHOUT_REDELIVERIES_SQL),
     (jobs.cut_head_sample, sample.HEAD_SAMPLE_SQL),
     (jobs.parse_pickup_times, landing_checks.PARSE_TIMESTAMP_SQL),
     (jobs.validate_landing, landing_checks.VALIDATE_LANDING_FILES_SQL),

@@ -274,6 +274,17 @@ def redelivered_landing_files(
     )
 
 
+def hourly_counts_without_redeliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Trips per pickup hour over the landing files, each re-delivered file left out.
+
+    The count a run gives when it skips files that repeat an earlier-arrived
+    file's trips; the files kept are the listing minus the re-deliveries (an
+    anti join of two per-file tables), and counting is the usual one scan.
+    """
+    redelivered = redelivered_landing_files(lines, files).select("file_path")
+    return hourly_counts_from_lines(lines, files.join(redelivered, "file_path", "left_anti"))
+
+
 # Test SQL (DuckDB) pieces shared by the landing checks.
 _PICKUP_CELL_SQL = """regexp_replace(cells[2], '^"(.*)"$', '\\1')"""
 _FLEXIBLE_FORM_SQL = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?'"
@@ -407,3 +418,17 @@ ranked AS (
   FROM content c JOIN landing_files f ON c.file_path = f.file_path)
 SELECT file_path, original_path, trips FROM ranked WHERE file_path <> original_path"""
 )
+
+# Test SQL of the trips per pickup hour with re-delivered files left out.
+HOURLY_COUNTS_WITHOUT_REDELIVERIES_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + """, content AS (SELECT file_path, list(line ORDER BY line) AS lines FROM trip_lines GROUP BY 1),
+ranked AS (
+  SELECT c.file_path,
+         first_value(c.file_path) OVER (PARTITION BY c.lines ORDER BY f.arrived_at, c.file_path) AS original_path
+  FROM content c JOIN landing_files f ON c.file_path = f.file_path)
+"""
+    + f"SELECT CAST(hour({_FLEXIBLE_PICKUP_SQL}) AS INTEGER) AS pickup_hour, count(*) AS trip_count "
+    "FROM trip_lines WHERE file_path NOT IN (SELECT file_path FROM ranked WHERE file_path <> original_path) "
+    "GROUP BY 1"
+)

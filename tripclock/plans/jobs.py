@@ -127,6 +127,11 @@ def list_redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
     return landing_checks.redelivered_landing_files(_lines(spark, tables), _files(spark, tables))
 
 
+def trips_per_hour_without_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips per pickup hour over the landing files, re-delivered files counted once."""
+    return landing_checks.hourly_counts_without_redeliveries(_lines(spark, tables), _files(spark, tables))
+
+
 def count_landing_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Trip lines per landing file, 0 for files without trips."""
     return landing_checks.landing_trip_counts(_lines(spark, tables), _files(spark, tables))

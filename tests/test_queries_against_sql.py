@@ -57,3 +57,24 @@ CASES = [
 def test_job_matches_test_sql(spark, scale, job, sql):
     folder = tables_dir(scale)
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+SESSION_SENSITIVE = [
+    (jobs.parse_landing_csv, landing.CSV_SCAN_SQL),
+    (jobs.zoned_trip_counts, landing_checks.ZONED_HOURLY_COUNTS_SQL),
+    (jobs.trips_per_hour, hourly.HOURLY_COUNTS_SQL),
+    (jobs.replay_lookups_as_of, lookups.ANSWER_LOOKUPS_AS_OF_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SESSION_SENSITIVE, ids=[job.__name__ for job, _ in SESSION_SENSITIVE])
+def test_results_do_not_depend_on_session_zone_or_ansi_mode(spark, job, sql):
+    folder = tables_dir("sf0.01")
+    saved = {key: spark.conf.get(key) for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_rows(job(spark, folder), sql, folder)
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)

@@ -16,6 +16,7 @@ CASES = [
     (jobs.count_landing_trips, landing_checks.LANDING_TRIP_COUNTS_SQL),
     (jobs.list_redelivered_files, landing_checks.REDELIVERED_LANDING_FILES_SQL),
     (jobs.trips_per_hour_without_redeliveries, landing_checks.HOURLY_COUNTS_WITHOUT_REDELIVERIES_SQL),
+    (jobs.list_late_files, landing_checks.LATE_LANDING_FILES_SQL),
     (jobs.cut_head_sample, sample.HEAD_SAMPLE_SQL),
     (jobs.parse_pickup_times, landing_checks.PARSE_TIMESTAMP_SQL),
     (jobs.validate_landing, landing_checks.VALIDATE_LANDING_FILES_SQL),

@@ -285,6 +285,25 @@ def hourly_counts_without_redeliveries(lines: DataFrame, files: DataFrame) -> Da
     return hourly_counts_from_lines(lines, files.join(redelivered, "file_path", "left_anti"))
 
 
+def late_landing_files(lines: DataFrame, files: DataFrame, min_lag_hours: int = 24) -> DataFrame:
+    """Landing files that arrive at least ``min_lag_hours`` whole hours after their newest pickup.
+
+    Returns ``file_path, arrived_at, newest_pickup, lag_hours``; files without a
+    usable pickup are left out. A streaming refresh adds such a file's trips to
+    hours whose counts had long looked complete.
+    """
+    newest = trip_lines(lines, files).groupBy("file_path").agg(
+        F.max(flexible_timestamp(pickup_cell())).alias("newest_pickup")
+    )
+    lag = F.timestamp_diff("HOUR", F.col("newest_pickup"), F.col("arrived_at"))
+    return (
+        newest.where(F.col("newest_pickup").isNotNull())
+        .join(files.select("file_path", "arrived_at"), "file_path")
+        .select("file_path", "arrived_at", "newest_pickup", lag.alias("lag_hours"))
+        .where(F.col("lag_hours") >= F.lit(min_lag_hours))
+    )
+
+
 # Test SQL (DuckDB) pieces shared by the landing checks.
 _PICKUP_CELL_SQL = """regexp_replace(cells[2], '^"(.*)"$', '\\1')"""
 _FLEXIBLE_FORM_SQL = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?'"
@@ -432,3 +451,15 @@ ranked AS (
     "FROM trip_lines WHERE file_path NOT IN (SELECT file_path FROM ranked WHERE file_path <> original_path) "
     "GROUP BY 1"
 )
+
+# Test SQL of the landing files that arrive a day or more after their newest pickup.
+LATE_LANDING_FILES_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + f""", newest AS (SELECT file_path, max({_FLEXIBLE_PICKUP_SQL}) AS newest_pickup FROM trip_lines GROUP BY 1)
+SELECT file_path, arrived_at, newest_pickup, lag_hours FROM (
+  SELECT n.file_path, f.arrived_at, n.newest_pickup,
+         CAST(trunc((epoch_us(f.arrived_at) - epoch_us(n.newest_pickup)) / 3600000000) AS BIGINT) AS lag_hours
+  FROM newest n JOIN landing_files f ON n.file_path = f.file_path
+  WHERE n.newest_pickup IS NOT NULL)
+WHERE lag_hours >= 24"""
+)

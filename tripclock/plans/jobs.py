@@ -132,6 +132,11 @@ def trips_per_hour_without_redeliveries(spark: SparkSession, tables: str) -> Dat
     return landing_checks.hourly_counts_without_redeliveries(_lines(spark, tables), _files(spark, tables))
 
 
+def list_late_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Landing files that arrive a day or more after their newest pickup, with the lag in hours."""
+    return landing_checks.late_landing_files(_lines(spark, tables), _files(spark, tables))
+
+
 def count_landing_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Trip lines per landing file, 0 for files without trips."""
     return landing_checks.landing_trip_counts(_lines(spark, tables), _files(spark, tables))

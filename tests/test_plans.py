@@ -15,7 +15,8 @@ LAZY_JOBS = [
     jobs.parse_pickup_times, jobs.zoned_trip_counts, jobs.pattern_trip_counts, jobs.trips_per_hour,
     jobs.trips_with_hour, jobs.count_trips, jobs.trips_per_hour_with_input_rows, jobs.missing_values,
     jobs.client_rows, jobs.hour_history, jobs.newest_run, jobs.newest_count_per_hour, jobs.summarize_runs,
-    jobs.validate_lookup_hours, jobs.answer_lookups, jobs.replay_lookups_as_of,
+    jobs.validate_lookup_hours, jobs.answer_lookups, jobs.replay_lookups_as_of, jobs.pickup_hours,
+    jobs.list_redelivered_files, jobs.trips_per_hour_without_redeliveries, jobs.list_late_files,
 ]
 
 
@@ -58,3 +59,4 @@ def test_as_of_windows_are_keyed_by_hour_and_bucket(spark, capsys):
 def test_newest_run_prunes_other_runs(spark, capsys):
     plan = plan_of(jobs.newest_run(spark, tables_dir("sf0.01")), capsys)
     assert "BroadcastHashJoin" in plan
+

@@ -56,7 +56,18 @@ def test_as_of_windows_are_keyed_by_hour_and_bucket(spark, capsys):
     assert re.search(r"hashpartitioning\(hour#\d+, bucket#\d+", plan)
 
 
-def test_newest_run_prunes_other_runs(spark, capsys):
-    plan = plan_of(jobs.newest_run(spark, tables_dir("sf0.01")), capsys)
-    assert "BroadcastHashJoin" in plan
+def test_newest_run_prunes_other_runs(spark, capsys, scratch):
+    import os
+
+    from tripclock.operators.stored import latest_run_results
+    from tripclock.sources.results import read_results, write_run
+
+    path = os.path.join(scratch, "results")
+    counts = spark.createDataFrame([(h, h + 1) for h in range(24)], "pickup_hour int, trip_count bigint")
+    for run_id in (1, 2, 3):
+        write_run(counts, path, run_id, "append")
+    newest = latest_run_results(read_results(spark, path))
+    plan = plan_of(newest, capsys)
+    assert re.search(r"PartitionFilters: \[.*run_id#\d+L = Subquery", plan)
+    assert {r.run_id for r in newest.collect()} == {3}
 

@@ -142,11 +142,12 @@ def latest_count_per_hour(results: DataFrame) -> DataFrame:
 def latest_run_results(results: DataFrame) -> DataFrame:
     """The newest run's counts, one row per hour; a retried hour keeps its latest write.
 
-    The newest run id is a one-row aggregate, broadcast into the join, which
-    lets Spark prune the other runs' partitions of a table partitioned by run.
+    The newest run id is a scalar subquery in the filter: on a table
+    partitioned by run it becomes a partition filter evaluated when the query
+    runs, so only the newest run's files are read.
     """
-    newest_run = results.agg(F.max("run_id").alias("run_id"))
-    newest_rows = results.join(F.broadcast(newest_run), "run_id")
+    newest_run = results.select(F.max("run_id")).scalar()
+    newest_rows = results.where(F.col("run_id") == newest_run)
     return (
         newest_rows.groupBy("run_id", HOUR_COLUMN)
         .agg(F.max_by(COUNT_COLUMN, F.struct("written_at", "doc_id")).alias(COUNT_COLUMN))

@@ -55,10 +55,10 @@ def test_as_of_replay_matches_brute_force(spark):
     hist = make_history(spark, rng, 60)
     reqs = make_requests(spark, rng, 200)
     want = brute_force([tuple(r) for r in hist.collect()], [tuple(r) for r in reqs.collect()], as_of=True)
-    for bucket_hours in (1, 24):
+    for bucket_hours, salts in ((1, 16), (24, 1), (24, 3)):
         got = {
             r.request_id: (r.status, r.run_id, r.trip_count)
-            for r in answer_lookups_as_of(reqs, hist, bucket_hours=bucket_hours).collect()
+            for r in answer_lookups_as_of(reqs, hist, bucket_hours=bucket_hours, salts=salts).collect()
         }
         assert got == want
 

@@ -53,7 +53,7 @@ def test_lookup_answers_broadcast_the_newest_counts(spark, capsys):
 
 def test_as_of_windows_are_keyed_by_hour_and_bucket(spark, capsys):
     plan = plan_of(jobs.replay_lookups_as_of(spark, tables_dir("sf0.01")), capsys)
-    assert re.search(r"hashpartitioning\(hour#\d+, bucket#\d+", plan)
+    assert re.search(r"hashpartitioning\(hour#\d+, bucket#\d+L?, salt#\d+", plan)
 
 
 def test_newest_run_prunes_other_runs(spark, capsys, scratch):

@@ -99,7 +99,7 @@ def _bucket(ts: Column, bucket_hours: int) -> Column:
 
 
 def answer_lookups_as_of(
-    lookups: DataFrame, results: DataFrame, bucket_hours: int = 1
+    lookups: DataFrame, results: DataFrame, bucket_hours: int = 1, salts: int = 16
 ) -> DataFrame:
     """Replay every distinct logged request against the rows stored by its request time.
 
@@ -118,15 +118,23 @@ def answer_lookups_as_of(
        maximum over each ``(hour, bucket)`` window, ordered by time with
        writes before requests at equal times, gives each request its answer.
 
-    The windows are keyed by hour and bucket, so a hot hour is spread over as
-    many tasks as it has buckets; window partitions spill when large. A
-    request logged twice repeats its whole row, so its copies share hour and
-    bucket and are reduced to one inside those partitions: the request log is
+    The windows are keyed by hour, bucket and a salt: requests are spread
+    over ``salts`` sub-partitions by a hash of their id, and the few write and
+    carried rows of the bucket are copied to every salt, so each sub-partition
+    still sees every write it needs. A hot hour is spread over its buckets and
+    a hot bucket over its salts; window partitions spill when large. A request
+    logged twice repeats its whole row, so its copies share hour, bucket and
+    salt and are reduced to one inside those partitions: the request log is
     shuffled once.
     """
     requests = lookups.select(
-        "request_id", "requested_at", "hour", _bucket(F.col("requested_at"), bucket_hours).alias("bucket")
+        "request_id",
+        "requested_at",
+        "hour",
+        _bucket(F.col("requested_at"), bucket_hours).alias("bucket"),
+        F.pmod(F.xxhash64("request_id"), F.lit(salts)).cast("int").alias("salt"),
     )
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
     best = F.struct("run_id", "written_at", "doc_id", COUNT_COLUMN)
     writes = (
         results.where(is_valid_hour(HOUR_COLUMN))
@@ -158,18 +166,19 @@ def answer_lookups_as_of(
     none_id = F.lit(None).cast("bigint")
     none_time = F.lit(None).cast("timestamp_ntz")
     events = (
-        carried.select("hour", "bucket", F.lit(0).alias("tag"), none_time.alias("t"),
+        carried.select("hour", "bucket", every_salt, F.lit(0).alias("tag"), none_time.alias("t"),
                        F.col("carried").alias("best"), none_id.alias("request_id"))
         .unionByName(
-            writes.select("hour", "bucket", F.lit(1).alias("tag"), "t", "best", none_id.alias("request_id"))
+            writes.select("hour", "bucket", every_salt, F.lit(1).alias("tag"), "t", "best",
+                          none_id.alias("request_id"))
         )
         .unionByName(
-            requests.select("hour", "bucket", F.lit(2).alias("tag"), F.col("requested_at").alias("t"),
+            requests.select("hour", "bucket", "salt", F.lit(2).alias("tag"), F.col("requested_at").alias("t"),
                             no_best.alias("best"), "request_id")
         )
     )
     so_far = (
-        Window.partitionBy("hour", "bucket")
+        Window.partitionBy("hour", "bucket", "salt")
         .orderBy(F.col("t").asc_nulls_first(), "tag")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -180,7 +189,7 @@ def answer_lookups_as_of(
         .otherwise(F.lit("not_found"))
     )
     valid = is_valid_hour("hour")
-    copies = Window.partitionBy("hour", "bucket", "request_id").orderBy("t")
+    copies = Window.partitionBy("hour", "bucket", "salt", "request_id").orderBy("t")
     return (
         events.withColumn("found", F.max("best").over(so_far))
         .where(F.col("tag") == 2)

@@ -203,3 +203,13 @@ def test_redelivered_files(spark):
     ).withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
     got = sorted(tuple(r) for r in landing_checks.redelivered_landing_files(lines, listing).collect())
     assert got == [("a.csv", "b.csv", 4), ("d.csv", "b.csv", 4)]
+
+
+def test_trip_lines_without_broadcast_give_the_same_rows(spark):
+    header = ",".join(TRIP_COLUMNS)
+    lines, listing = lines_frame(
+        spark, {"a.csv": ["", header, "1,2015-01-01 10:00:00", "1,x"], "b.csv": [header], "c.csv": ["  ", header, "2,y"]}
+    )
+    broadcast = sorted(tuple(r) for r in landing.trip_lines(lines, listing).collect())
+    shuffled = sorted(tuple(r) for r in landing.trip_lines(lines, listing, max_broadcast_files=0).collect())
+    assert broadcast == shuffled == [("a.csv", 3, "1,2015-01-01 10:00:00"), ("a.csv", 4, "1,x"), ("c.csv", 3, "2,y")]

@@ -27,8 +27,10 @@ from pyspark.sql.types import StructType
 from tripclock.functions.cells import cell_at, line_form, split_cells, typed_cell
 from tripclock.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
-# Files listed up to this many are broadcast as a per-file table (~100 bytes a row).
-MAX_BROADCAST_FILES = 1_000_000
+# Files listed up to this many are broadcast as a per-file table: about 80 bytes a
+# row, so at most about 20 MB goes to every executor. Above it the join is a
+# shuffle join, which adaptive execution still broadcasts if the table is small.
+MAX_BROADCAST_FILES = 250_000
 
 BLANK_LINE = r"^\s*$"
 BYTE_ORDER_MARK = "\ufeff"

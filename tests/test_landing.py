@@ -213,3 +213,31 @@ def test_trip_lines_without_broadcast_give_the_same_rows(spark):
     broadcast = sorted(tuple(r) for r in landing.trip_lines(lines, listing).collect())
     shuffled = sorted(tuple(r) for r in landing.trip_lines(lines, listing, max_broadcast_files=0).collect())
     assert broadcast == shuffled == [("a.csv", 3, "1,2015-01-01 10:00:00"), ("a.csv", 4, "1,x"), ("c.csv", 3, "2,y")]
+
+
+def test_checked_batch_rejects_misnamed_headers(spark, scratch):
+    from tripclock.plans.batch import run_checked_batch
+    from tripclock.sources.results import read_results
+
+    header = ",".join(TRIP_COLUMNS)
+    swapped = header.replace("tpep_pickup_datetime,tpep_dropoff_datetime", "tpep_dropoff_datetime,tpep_pickup_datetime")
+    lines, listing = lines_frame(
+        spark, {"good.csv": [header, "1,2015-01-01 10:00:00"], "bad.csv": [swapped, "1,2015-01-01 11:00:00"]}
+    )
+    report = run_checked_batch(spark, lines, listing, os.path.join(scratch, "results"))
+    assert [r.file_path for r in report.rejected_files.collect()] == ["bad.csv"]
+    stored = {(r.pickup_hour, r.trip_count) for r in read_results(spark, report.batch.result_path).collect()}
+    assert stored == {(10, 1)}
+
+    only_bad = lines.where(F.col("file_path") == "bad.csv")
+    with pytest.raises(EmptyInputError):
+        run_checked_batch(spark, only_bad, listing, os.path.join(scratch, "none"))
+    assert not os.path.exists(os.path.join(scratch, "none"))
+
+
+def test_file_reader_with_a_strict_pattern(spark, scratch):
+    write_file(scratch, "t.csv", [",".join(TRIP_COLUMNS), "1,2015-01-15 19:05:39", "1,2015-01-15T19:05:39",
+                                  "1,2015-01-15", "1,2015-01-15 19:05:39.5"])
+    df = landing.read_landing_csv(spark, scratch, timestamp_pattern="yyyy-MM-dd HH:mm:ss")
+    hours = sorted((r.h is None, r.h) for r in df.select(F.hour("tpep_pickup_datetime").alias("h")).collect())
+    assert hours == [(False, 19), (True, None), (True, None), (True, None)]

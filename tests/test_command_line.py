@@ -38,3 +38,14 @@ def test_empty_landing_fails(spark, scratch, capsys):
     write_file(landing, "a.csv", [",".join(TRIP_COLUMNS)])
     status, _, err = call(spark, capsys, "batch", "--landing", landing, "--results", os.path.join(scratch, "r"))
     assert status == 2 and "no trip" in err
+
+
+def test_refresh_once_stores_the_counts(spark, scratch, capsys):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    write_file(landing, "a.csv", [",".join(TRIP_COLUMNS), "1,2015-01-01 08:00:00", "1,2015-01-01 08:10:00"])
+    results = os.path.join(scratch, "results")
+    status, _, _ = call(spark, capsys, "refresh", "--landing", landing, "--results", results,
+                        "--checkpoint", os.path.join(scratch, "checkpoint"), "--once", "--latest-only")
+    assert status == 0
+    assert call(spark, capsys, "hour", "--results", results, "--hour", "8")[1] == ['{"pickup_hour":8,"trip_count":2}']

@@ -3,7 +3,7 @@
 import datetime as dt
 import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -68,7 +68,7 @@ lines_strategy = st.tuples(
 ).map(lambda t: ",".join((list(t[0]) + ["9"] * 3)[: t[1]]))
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture], phases=[Phase.explicit, Phase.reuse, Phase.generate])
 @given(st.lists(lines_strategy, min_size=1, max_size=80))
 def test_line_parser_matches_the_cell_rules(spark, trip_texts):
     header = ",".join(TRIP_COLUMNS)
@@ -79,8 +79,9 @@ def test_line_parser_matches_the_cell_rules(spark, trip_texts):
     )
     parsed = {r.line_no: r for r in landing.parse_trip_lines(landing.trip_lines(lines, files)).collect()}
     malformed = {r.line_no: r.bad_columns for r in malformed_trip_lines(lines, files).collect()}
-    assert len(parsed) == len(trip_texts)
-    for i, text in enumerate(trip_texts):
+    trips = [(i, text) for i, text in enumerate(trip_texts) if text.strip() != ""]
+    assert sorted(parsed) == [i + 2 for i, _ in trips]
+    for i, text in trips:
         cells = text.split(",")
         want = [expected_cell(cells[j] if j < len(cells) else None, kind) for j, (_, kind) in enumerate(TRIP_COLUMN_TYPES)]
         got = [parsed[i + 2][name] for name in TRIP_COLUMNS]

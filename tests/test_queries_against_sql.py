@@ -44,6 +44,7 @@ CASES = [
     (jobs.newest_run, stored.LATEST_RUN_RESULTS_SQL),
     (jobs.newest_count_per_hour, stored.LATEST_COUNT_PER_HOUR_SQL),
     (jobs.summarize_runs, stored.RUN_HISTORY_SUMMARY_SQL),
+    (jobs.compare_newest_runs, stored.RUN_DRIFT_SQL),
     (jobs.serve_all, stored.SERVE_ALL_RESULTS_SQL),
     (jobs.serve_hour, stored.SERVE_HOUR_LOOKUP_SQL),
     (jobs.validate_lookup_hours, jobs.VALID_LOOKUP_HOURS_SQL),

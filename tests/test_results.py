@@ -121,3 +121,11 @@ def test_run_history_summary(spark):
     assert (rows[1].documents, rows[1].distinct_hours, rows[1].has_null_hour, rows[1].repeated_hours) == (2, 1, True, 0)
     assert (rows[2].documents, rows[2].distinct_hours, rows[2].has_null_hour, rows[2].repeated_hours) == (3, 2, False, 1)
     assert str(rows[2].last_written_at) == "2015-02-02 10:05:00"
+
+
+def test_run_drift(spark):
+    rows = sorted(
+        (r.pickup_hour, r.newest_count, r.previous_count, r.change, r.run_id, r.previous_run_id)
+        for r in stored.run_drift(history(spark)).collect()
+    )
+    assert rows == [(7, 71, 70, 1, 3, 2), (19, None, 201, None, 3, 2)]

@@ -56,6 +56,25 @@ SELECT run_id, count(*) AS documents,
 FROM result_docs r GROUP BY run_id
 """
 
+# Test SQL of the newest run's counts next to the run before it.
+RUN_DRIFT_SQL = """
+WITH runs AS (SELECT max(run_id) AS newest,
+                     (SELECT max(run_id) FROM result_docs
+                      WHERE run_id < (SELECT max(run_id) FROM result_docs)) AS previous
+              FROM result_docs),
+latest AS (
+  SELECT run_id, pickup_hour, trip_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, pickup_hour ORDER BY written_at DESC, doc_id DESC) AS rn
+    FROM result_docs WHERE run_id IN (SELECT newest FROM runs) OR run_id IN (SELECT previous FROM runs))
+  WHERE rn = 1)
+SELECT (SELECT newest FROM runs) AS run_id, (SELECT previous FROM runs) AS previous_run_id, pickup_hour,
+       max(CASE WHEN run_id = (SELECT newest FROM runs) THEN trip_count END) AS newest_count,
+       max(CASE WHEN run_id = (SELECT previous FROM runs) THEN trip_count END) AS previous_count,
+       max(CASE WHEN run_id = (SELECT newest FROM runs) THEN trip_count END)
+         - max(CASE WHEN run_id = (SELECT previous FROM runs) THEN trip_count END) AS change
+FROM latest GROUP BY pickup_hour
+"""
+
 # Test SQL of the stored rows as JSON documents.
 SERVE_ALL_RESULTS_SQL = """
 SELECT '{"pickup_hour":' || coalesce(CAST(pickup_hour AS VARCHAR), 'null')
@@ -155,6 +174,36 @@ def latest_run_results(results: DataFrame) -> DataFrame:
     )
 
 
+def run_drift(results: DataFrame) -> DataFrame:
+    """Per pickup hour, the newest run's count next to the run before it, and the change.
+
+    Returns ``run_id, previous_run_id, pickup_hour, newest_count,
+    previous_count, change``, one row per hour (NULL a group) present in either
+    run; a retried hour counts once, with its latest write. An hour missing from
+    one run has a NULL count there and a NULL change, never a zero. Both run ids
+    are scalar subqueries, so on a table partitioned by run only the two runs'
+    files are read.
+    """
+    newest = results.select(F.max("run_id")).scalar()
+    previous = results.where(F.col("run_id") < newest).select(F.max("run_id")).scalar()
+    two_runs = results.where((F.col("run_id") == newest) | (F.col("run_id") == previous))
+    per_run = two_runs.groupBy("run_id", HOUR_COLUMN).agg(
+        F.max_by(COUNT_COLUMN, F.struct("written_at", "doc_id")).alias(COUNT_COLUMN)
+    )
+    newest_count = F.max(F.when(F.col("run_id") == newest, F.col(COUNT_COLUMN)))
+    previous_count = F.max(F.when(F.col("run_id") == previous, F.col(COUNT_COLUMN)))
+    return per_run.groupBy(HOUR_COLUMN).agg(
+        newest_count.alias("newest_count"), previous_count.alias("previous_count")
+    ).select(
+        newest.alias("run_id"),
+        previous.alias("previous_run_id"),
+        HOUR_COLUMN,
+        "newest_count",
+        "previous_count",
+        (F.col("newest_count") - F.col("previous_count")).alias("change"),
+    )
+
+
 def run_history_summary(results: DataFrame) -> DataFrame:
     """Per run: documents, distinct non-NULL hours, NULL-hour presence, hours written
     more than once (NULL counted as one value), and the first and last write time."""

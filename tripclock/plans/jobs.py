@@ -338,6 +338,11 @@ def newest_count_per_hour(spark: SparkSession, tables: str) -> DataFrame:
     return stored.latest_count_per_hour(_results(spark, tables))
 
 
+def compare_newest_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Per pickup hour, the newest stored run's count next to the run before it, and the change."""
+    return stored.run_drift(_results(spark, tables))
+
+
 def summarize_runs(spark: SparkSession, tables: str) -> DataFrame:
     """Per stored run: documents, hours, NULL hour, repeated hours and write window."""
     return stored.run_history_summary(_results(spark, tables))

@@ -26,6 +26,7 @@ from tripclock.streaming.refresh import landing_trip_stream, start_hourly_refres
 
 
 def parser() -> argparse.ArgumentParser:
+    """The argument parser of the four commands."""
     root = argparse.ArgumentParser(prog="tripclock", description=__doc__.splitlines()[0])
     commands = root.add_subparsers(dest="command", required=True)
 
@@ -81,6 +82,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse ``argv``, run the command in the session Spark provides, return the exit status."""
     args = parser().parse_args(argv)
     return run(args, SparkSession.builder.appName(f"tripclock-{args.command}").getOrCreate())
 

@@ -75,6 +75,7 @@ def start_hourly_refresh(
     mode = "replace_run" if keep_history else "overwrite"
 
     def publish(counts: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's complete counts as run ``batch_id``."""
         write_run(counts, result_path, run_id=batch_id, mode=mode)
 
     writer = (

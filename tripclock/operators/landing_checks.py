@@ -41,16 +41,27 @@ def landing_trip_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def file_trip_report(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per listed file: ``file_path, trips, has_header`` (0 trips and no header for empty files)."""
+    stats = per_file_line_stats(lines, {})
+    return files.select("file_path").join(stats, "file_path", "left").select(
+        "file_path",
+        F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"),
+        F.col("header").isNotNull().alias("has_header"),
+    )
+
+
 def empty_landing_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Listed files with no trip line: ``file_path, has_header``.
 
     ``has_header`` is false for a zero-byte file or one with only blank lines.
     """
-    stats = per_file_line_stats(lines, {})
-    joined = files.select("file_path").join(stats, "file_path", "left")
-    return joined.where(F.coalesce(F.col("trips"), F.lit(0)) == 0).select(
-        "file_path", F.col("header").isNotNull().alias("has_header")
-    )
+    return without_trips(file_trip_report(lines, files))
+
+
+def without_trips(report: DataFrame) -> DataFrame:
+    """The files of a :func:`file_trip_report` that hold no trip: ``file_path, has_header``."""
+    return report.where(F.col("trips") == 0).select("file_path", "has_header")
 
 
 def header_mismatches(lines: DataFrame, files: DataFrame) -> DataFrame:

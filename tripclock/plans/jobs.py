@@ -114,12 +114,16 @@ def list_header_mismatches(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def list_empty_landing_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Landing files without trips; raises EmptyInputError when no file has any."""
-    lines, files = _lines(spark, tables), _files(spark, tables)
-    trips = landing_checks.landing_trip_counts(lines, files)
-    if trips.agg(F.coalesce(F.sum("trips"), F.lit(0))).first()[0] == 0:
+    """Landing files without trips; raises EmptyInputError when no file has any.
+
+    The per-file report (one row per file) is checkpointed, so the lines are
+    read once for both the check and the list.
+    """
+    ensure_checkpoint_dir(spark)
+    report = landing_checks.file_trip_report(_lines(spark, tables), _files(spark, tables)).checkpoint(eager=True)
+    if report.agg(F.coalesce(F.sum("trips"), F.lit(0))).first()[0] == 0:
         raise EmptyInputError("no landing file holds a trip")
-    return landing_checks.empty_landing_files(lines, files)
+    return landing_checks.without_trips(report)
 
 
 def list_redelivered_files(spark: SparkSession, tables: str) -> DataFrame:

@@ -147,10 +147,14 @@ def count_landing_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cut_head_sample(spark: SparkSession, tables: str) -> DataFrame:
-    """The header and next 10,000 lines of the full dump, also written as one CSV file."""
-    lines = _lines(spark, tables)
-    sample.write_sample(sample.head_sample(lines), fresh_dir(spark, "head-sample"))
-    return sample.head_sample(lines)
+    """The header and next 10,000 lines of the full dump, also written as one CSV file.
+
+    The sample (at most 10,001 rows) is checkpointed once, then written and returned.
+    """
+    ensure_checkpoint_dir(spark)
+    head = sample.head_sample(_lines(spark, tables)).checkpoint(eager=True)
+    sample.write_sample(head, fresh_dir(spark, "head-sample"))
+    return head
 
 
 def parse_pickup_times(spark: SparkSession, tables: str) -> DataFrame:

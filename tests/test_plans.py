@@ -31,6 +31,10 @@ def test_flagship_reads_one_column_and_shuffles_once(spark, capsys):
     assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<tpep_pickup_datetime:timestamp_ntz>"]
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
     assert "HashAggregate" in plan
+    df = jobs.trips_per_hour(spark, tables_dir("sf0.01"))
+    df.collect()
+    executed = plan_of(df, capsys)
+    assert re.search(r"HashAggregate \[codegen id : \d+\]", executed)
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=[j.__name__ for j in LAZY_JOBS])

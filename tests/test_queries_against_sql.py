@@ -21,6 +21,7 @@ CASES = [
     (jobs.parse_pickup_times, landing_checks.PARSE_TIMESTAMP_SQL),
     (jobs.validate_landing, landing_checks.VALIDATE_LANDING_FILES_SQL),
     (jobs.quarantine_landing_lines, landing_checks.QUARANTINE_BAD_LINES_SQL),
+    (jobs.summarize_quarantine, landing_checks.QUARANTINE_SUMMARY_SQL),
     (jobs.zoned_trip_counts, landing_checks.ZONED_HOURLY_COUNTS_SQL),
     (jobs.pattern_trip_counts, landing_checks.PATTERN_HOURLY_COUNTS_SQL),
     (jobs.sample_trip_counts, sample.SMALL_SAMPLE_COUNTS_SQL),

@@ -315,6 +315,26 @@ def late_landing_files(lines: DataFrame, files: DataFrame, min_lag_hours: int =
     )
 
 
+def quarantine_summary(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per landing file and quarantine reason, the trip lines set aside: ``file_path, reason, lines``.
+
+    Reasons are those of :func:`quarantine_outcome` (``missing``, ``invalid``);
+    only non-zero counts appear. One aggregation over the lines, the header's
+    share subtracted, so nothing is joined or shuffled as lines.
+    """
+    pickup = cell_at(split_cells("line"), 1)
+    missing = pickup.isNull() | (pickup == F.lit(""))
+    stats = per_file_line_stats(
+        lines, {"missing": missing, "invalid": ~missing & flexible_timestamp(pickup).isNull()}
+    )
+    listed = landing.listed_only(stats, files)
+    return (
+        listed.unpivot("file_path", ["missing", "invalid"], "reason", "lines")
+        .where(F.col("lines") > 0)
+        .select("file_path", "reason", F.col("lines").cast("bigint").alias("lines"))
+    )
+
+
 # Test SQL (DuckDB) pieces shared by the landing checks.
 _PICKUP_CELL_SQL = """regexp_replace(cells[2], '^"(.*)"$', '\\1')"""
 _FLEXIBLE_FORM_SQL = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?'"
@@ -474,3 +494,10 @@ SELECT file_path, arrived_at, newest_pickup, lag_hours FROM (
   WHERE n.newest_pickup IS NOT NULL)
 WHERE lag_hours >= 24"""
 )
+
+# Test SQL of the quarantined trip lines per file and reason.
+QUARANTINE_SUMMARY_SQL = (
+    "SELECT file_path, reason, count(*) AS lines FROM ("
+    + QUARANTINE_BAD_LINES_SQL
+    + ") GROUP BY file_path, reason"
+)

@@ -195,6 +195,11 @@ def quarantine_landing_lines(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def summarize_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landing file and reason, how many trip lines the quarantine sets aside."""
+    return landing_checks.quarantine_summary(_lines(spark, tables), _files(spark, tables))
+
+
 def zoned_trip_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Trips per New York pickup hour, with stated UTC offsets honoured."""
     return landing_checks.zoned_hourly_counts(_lines(spark, tables), _files(spark, tables))

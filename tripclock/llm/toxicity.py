@@ -31,8 +31,11 @@ SECOND_PERSON = frozenset(
 )
 #: Signs and digits that stand for letters in disguised words.
 DISGUISE = str.maketrans("013457@$!|", "oieastasii")
-_DISGUISED = re.compile(r"(?<!\S)(?=\S*[a-z])(?=\S*[a-z][013457@$!|*]+[a-z])[a-z013457@$!|*]{3,20}(?!\S)")
-_SPACED = re.compile(r"(?<!\w)\w(?:[ .\-_*]\w){3,}(?!\w)")
+_DISGUISED = re.compile(r"(?<!\S)(?=\S*[a-z][013457@$!|*]{1,3}[a-z])[a-z013457@$!|*]{3,20}(?!\S)")
+_SPACED = re.compile(r"(?<!\w)[A-Za-z0-9](?:[ .\-_*][A-Za-z0-9]){3,}(?!\w)")
+#: Classes of bytes for a quick look whether a text can have disguised (letter, sign, letter) or spaced words.
+_SIGN_CLASS = bytes(49 if chr(b) in "013457@$!|*" else 97 if b < 128 and chr(b).isalpha() else 32 for b in range(256))
+_GAP_CLASS = bytes(97 if b > 127 or chr(b).isalnum() else 32 if chr(b) in " .-_*" else 46 for b in range(256))
 _CAPITAL = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 _NOT_LETTER = bytes(b for b in range(128) if not chr(b).isalpha())
 _LETTERS = bytes.maketrans(_NOT_LETTER, b" " * len(_NOT_LETTER))
@@ -78,8 +81,12 @@ def lexicon_of(counts: list[tuple[bytes, int, int]], toxic: int, clean: int, lea
 def features_of(text: str, lexicon: Lexicon, heads: frozenset[bytes]) -> list[float]:
     """The feature values of one text, in the order of ``FEATURES``."""
     words = letters_of(text)
-    disguised = [m.group() for m in _DISGUISED.finditer(text.lower())] if text else []
-    spaced = [re.sub(r"\W|_", "", m.group()).lower() for m in _SPACED.finditer(text)] if text else []
+    raw = text.encode("utf-8", "replace")
+    signs, disguised, spaced = raw.translate(_SIGN_CLASS), [], []
+    if b"a1a" in signs or b"a11a" in signs or b"a111a" in signs:
+        disguised = [m.group() for m in _DISGUISED.finditer(text.lower())]
+    if b" a a " in raw.translate(_GAP_CLASS):
+        spaced = [re.sub(r"\W|_", "", m.group()).lower() for m in _SPACED.finditer(text)]
     plain = [w.translate(DISGUISE).replace("*", "") for w in disguised] + spaced
     n = len(words) + len(plain)
     hits, stems, near = [], Counter(), 0
@@ -93,7 +100,6 @@ def features_of(text: str, lexicon: Lexicon, heads: frozenset[bytes]) -> list[fl
     strong = [w for w in hits if w > 3]
     per = 1 / max(n, 1)
     chars = 1 / max(len(text), 1)
-    raw = text.encode("utf-8", "replace")
     return [
         len(strong) * per,
         math.log1p(len(strong)),

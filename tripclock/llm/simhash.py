@@ -220,16 +220,11 @@ def drop_near_copies(
 ) -> DataFrame:
     """``docs`` with one row of every group of near copies, the one with the smallest id."""
     groups = stored(near_copy_groups(docs, shingle_words, max_bits, id_col, text_col), "near-copies")
-    chosen = (
+    first = (
         groups.where(F.col("id").eqNullSafe(F.col("component_id")))
-        .groupBy("component_id")
+        .groupBy(F.col("component_id").alias("first_id"))
         .agg(F.min("text_hash").alias("first_hash"))
     )
-    marked = groups.join(
-        chosen,
-        groups["component_id"].eqNullSafe(chosen["component_id"])
-        & groups["id"].eqNullSafe(groups["component_id"])
-        & (groups["text_hash"] == chosen["first_hash"]),
-        "left",
-    ).select("id", "text_hash", F.col("first_hash").isNotNull().alias("keep"))
+    same = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
+    marked = groups.join(first, same, "left").select("id", "text_hash", F.col("first_hash").isNotNull().alias("keep"))
     return keep_one_each(docs, marked, id_col, text_col)

@@ -1,6 +1,7 @@
 """Landing CSV files: the file reader, the line-table parser and the per-file checks."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -205,14 +206,46 @@ def test_redelivered_files(spark):
     assert got == [("a.csv", "b.csv", 4), ("d.csv", "b.csv", 4)]
 
 
-def test_trip_lines_without_broadcast_give_the_same_rows(spark):
+def test_trip_lines_with_a_header_far_down_a_file(spark):
     header = ",".join(TRIP_COLUMNS)
     lines, listing = lines_frame(
-        spark, {"a.csv": ["", header, "1,2015-01-01 10:00:00", "1,x"], "b.csv": [header], "c.csv": ["  ", header, "2,y"]}
+        spark,
+        {"a.csv": [header, "1,2015-01-01 10:00:00", *["1,x"] * 8], "b.csv": [header], "c.csv": [*["  "] * 6, header, "2,y"]},
     )
-    broadcast = sorted(tuple(r) for r in landing.trip_lines(lines, listing).collect())
-    shuffled = sorted(tuple(r) for r in landing.trip_lines(lines, listing, max_broadcast_files=0).collect())
-    assert broadcast == shuffled == [("a.csv", 3, "1,2015-01-01 10:00:00"), ("a.csv", 4, "1,x"), ("c.csv", 3, "2,y")]
+    got = landing.trip_lines(lines, listing)
+    want = [("a.csv", 2, "1,2015-01-01 10:00:00"), *[("a.csv", n, "1,x") for n in range(3, 11)], ("c.csv", 8, "2,y")]
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_reports_neither_shuffle_nor_sort_raw_lines(spark):
+    from tests.support import tables_dir
+    from tripclock.plans import jobs
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    branch = plan(jobs.parse_landing_csv(spark, tables_dir("sf0.001"))).split("\n   :- ")[1]
+    operators = [step.split()[0] for step in re.findall(r"^ {3}: +\+- (.+)", branch, re.MULTILINE)]
+    assert set(operators[: operators.index("FileScan")]) <= {"Project", "Filter"}
+    assert "SortAggregate" not in plan(jobs.count_landing_trips(spark, tables_dir("sf0.001")))
+
+
+def test_files_and_line_tables_follow_the_same_pickup_rules(spark, scratch):
+    cells = {"2015-01-08": 0, "2015-01-08T13:39:20": 13, '"2015-01-08 14:39:20.5"': 14, "2015": None, "2015-01": None,
+             "2015-1-8 13:39:20": None, "2015-01-08 13:39": None, " 2015-01-08 13:39:20": None, "2015-01-08 13:39:20Z": None}
+    trips = ["1," + cell for cell in cells] + ['"1,x",2015-01-08 13:39:20']
+    lines = spark.createDataFrame([(line,) for line in trips], "line string")
+    landing.write_landing_files(lines, f"{scratch}/landing")
+    want = sorted([*cells.values(), None], key=str)
+    files = landing.read_landing_csv(spark, f"{scratch}/landing")
+    assert sorted((r[0] for r in files.select(F.hour("tpep_pickup_datetime")).collect()), key=str) == want
+
+
+def test_a_cell_with_a_carriage_return_has_no_form(spark):
+    from tripclock.functions.timestamps import flexible_timestamp, strict_timestamp
+
+    row = spark.createDataFrame([("2015-01-08 13:39:20\r",)], "t string")
+    assert tuple(row.select(flexible_timestamp("t"), strict_timestamp("t")).first()) == (None, None)
 
 
 def test_checked_batch_rejects_misnamed_headers(spark, scratch):

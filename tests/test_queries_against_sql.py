@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, tables_dir
 from tripclock.operators import hourly, landing_checks, lookups, stored
-from tripclock.plans import jobs, sample
+from tripclock.plans import jobs, landing_runs, sample
 from tripclock.sources import landing
 from tripclock.streaming.lookups import STREAM_LOOKUP_ANSWERS_SQL
 
@@ -27,6 +27,12 @@ CASES = [
     (jobs.sample_trip_counts, sample.SMALL_SAMPLE_COUNTS_SQL),
     (jobs.checked_trip_counts, landing_checks.CHECKED_HOURLY_COUNTS_SQL),
     (jobs.store_documents, landing_checks.LANDING_HOURLY_COUNTS_SQL),
+    (landing_runs.batch_overwrite_counts, landing_runs.LANDING_COUNTS_SQL),
+    (landing_runs.batch_append_counts, landing_runs.HISTORY_PLUS_NEW_RUN_SQL),
+    (landing_runs.batch_rerun_counts, landing_runs.HISTORY_PLUS_NEW_RUN_SQL),
+    (landing_runs.batch_run_report, landing_runs.RUN_REPORT_SQL),
+    (landing_runs.refresh_stream_counts, landing_runs.LANDING_COUNTS_SQL),
+    (landing_runs.restarted_stream_counts, landing_runs.LANDING_COUNTS_SQL),
     (jobs.trips_per_hour, hourly.HOURLY_COUNTS_SQL),
     (jobs.trips_with_hour, hourly.WITH_PICKUP_HOUR_SQL),
     (jobs.pickup_hours, jobs.PICKUP_HOURS_SQL),

@@ -29,10 +29,11 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# Written forms of the typed cells.
-INT_FORM = r"^[+-]?[0-9]+$"
-DOUBLE_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+# Written forms of the typed cells. They end in \z because $ also matches before a last line break.
+END = r"\z"
+INT_FORM = r"^[+-]?[0-9]+\z"
+DOUBLE_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 
 def split_cells(line: Column | str) -> Column:
@@ -46,7 +47,11 @@ def cell_at(cells: Column, index: int) -> Column:
 
     A missing cell (a short row) is NULL; an empty cell stays the empty string.
     """
-    raw = F.get(cells, index)
+    return unquoted(F.get(cells, index))
+
+
+def unquoted(raw: Column) -> Column:
+    """A cell as written without the double quotes around it, if it has them."""
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     return F.when(quoted, raw.substr(F.lit(2), F.length(raw) - 2)).otherwise(raw)
 
@@ -97,5 +102,5 @@ def line_form(data_types: list[DataType]) -> str:
     parts = []
     for data_type in data_types:
         form, _ = _form_and_cast(data_type)
-        parts.append("[^,]*+" if form is None else f"(?>{form[1:-1]})?+")
-    return "^" + ",".join(parts) + "$"
+        parts.append("[^,]*+" if form is None else f"(?>{form.removeprefix("^").removesuffix(END)})?+")
+    return "^" + ",".join(parts) + END

@@ -14,12 +14,12 @@ from tripclock.functions.cells import TIMESTAMP_FORM
 from tripclock.schema import FIRST_HOUR, LAST_HOUR
 
 # The one pattern the trip files use for pickup times: yyyy-MM-dd HH:mm:ss.
-STRICT_PATTERN_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+STRICT_PATTERN_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # An instant: the flexible form plus an optional offset (+HH:MM, -HH:MM or Z).
 INSTANT_FORM = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?)"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 NEW_YORK = "America/New_York"
 

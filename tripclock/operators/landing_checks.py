@@ -47,7 +47,7 @@ def file_trip_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     return files.select("file_path").join(stats, "file_path", "left").select(
         "file_path",
         F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"),
-        F.col("header").isNotNull().alias("has_header"),
+        F.col("trips").isNotNull().alias("has_header"),
     )
 
 
@@ -89,7 +89,8 @@ def validate_landing_files(lines: DataFrame, files: DataFrame) -> DataFrame:
             "wrong_cells": F.size(cells) != F.lit(EXPECTED_CELLS),
         },
     )
-    joined = files.select("file_path").join(stats, "file_path", "left")
+    headers = file_headers(lines).select("file_path", "header")
+    joined = files.select("file_path").join(stats, "file_path", "left").join(headers, "file_path", "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "file_path",
@@ -169,21 +170,9 @@ def hourly_counts_from_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return count_trip_lines_by(lines, files, hour, "pickup_hour")
 
 
-def pattern_hourly_counts(
-    lines: DataFrame, files: DataFrame, pattern: str = "yyyy-MM-dd HH:mm:ss"
-) -> DataFrame:
-    """Trips per pickup hour with pickup text parsed strictly by ``pattern``.
-
-    The pattern is given to Spark's CSV parser as the ``timestampNTZFormat``
-    reader option, applied to each line; text not matching it is NULL.
-    """
-    parsed = F.from_csv(
-        F.col("line"),
-        "VendorID STRING, tpep_pickup_datetime TIMESTAMP_NTZ",
-        {"mode": "PERMISSIVE", "timestampNTZFormat": pattern},
-    )
-    hour = hour_of_day(parsed.getField("tpep_pickup_datetime"))
-    return count_trip_lines_by(lines, files, hour, "pickup_hour")
+def pattern_hourly_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Trips per pickup hour with pickups that read exactly ``yyyy-MM-dd HH:mm:ss``; others are NULL."""
+    return count_trip_lines_by(lines, files, hour_of_day(strict_timestamp(pickup_cell())), "pickup_hour")
 
 
 def zoned_hourly_counts(lines: DataFrame, files: DataFrame, zone: str = "America/New_York") -> DataFrame:
@@ -201,9 +190,7 @@ def checked_hourly_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     return count_trip_lines_by(lines, files, hour, "pickup_hour", accept=header_names_match("header"))
 
 
-def redelivered_landing_files(
-    lines: DataFrame, files: DataFrame, max_broadcast_files: int = landing.MAX_BROADCAST_FILES
-) -> DataFrame:
+def redelivered_landing_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Landing files that re-deliver the trips of an earlier-arrived file: ``file_path,
     original_path, trips``.
 
@@ -230,8 +217,8 @@ def redelivered_landing_files(
     per_file = non_blank.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.min("line_no").alias("header_no"),
-        F.sum("_line_h1").alias("_sum_h1"),
-        F.sum("_line_h2").alias("_sum_h2"),
+        F.sum(F.col("_line_h1").cast("decimal(28,0)")).alias("_sum_h1"),
+        F.sum(F.col("_line_h2").cast("decimal(28,0)")).alias("_sum_h2"),
         F.min_by("_line_h1", "line_no").alias("_head_h1"),
         F.min_by("_line_h2", "line_no").alias("_head_h2"),
     )
@@ -260,9 +247,7 @@ def redelivered_landing_files(
     candidate_lines = (
         non_blank.select("file_path", "line_no", "line")
         .join(
-            landing.bounded_broadcast(
-                candidates.select("file_path", "original_path", "header_no"), files, max_broadcast_files
-            ),
+            candidates.select("file_path", "original_path", "header_no"),
             "file_path",
         )
         .where(F.col("line_no") > F.col("header_no"))

@@ -29,7 +29,7 @@ from tripclock.schema import (
 )
 from tripclock.sources import landing
 from tripclock.sources.results import read_results, write_documents, write_run
-from tripclock.sources.tables import read_table, spread_over_cores, stream_location, table_path
+from tripclock.sources.tables import read_table, stream_location, table_path
 from tripclock.sources.trips import read_trips, read_trips_csv, write_trips_csv
 from tripclock.streaming.lookups import lookup_stream, start_lookup_answers
 from tripclock.streaming.refresh import start_hourly_refresh, typed_trip_stream
@@ -76,7 +76,7 @@ MISSING_VALUES_SQL = (
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return spread_over_cores(read_table(spark, tables, "trip_csv_lines", LINES_SCHEMA))
+    return read_table(spark, tables, "trip_csv_lines", LINES_SCHEMA)
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
@@ -171,28 +171,17 @@ def validate_landing(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantine_landing_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Split trip lines into a clean trip table and a quarantine table in one pass.
+    """Split trip lines into a clean trip table and a quarantine table; return the quarantine.
 
-    One write partitioned by outcome produces both tables; the clean one holds
-    the trips typed by the fixed schema, the quarantine one each unusable line
-    with its reason. Returns the quarantine table.
+    The clean table holds the trips typed by the fixed schema, the quarantine each
+    unusable line with its reason. Either may be empty.
     """
-    trips = landing.trip_lines(_lines(spark, tables), _files(spark, tables))
-    tagged = landing_checks.quarantine_outcome(trips)
-    is_clean = F.col("outcome") == F.lit("clean")
+    tagged = landing_checks.quarantine_outcome(landing.trip_lines(_lines(spark, tables), _files(spark, tables)))
     path = fresh_dir(spark, "quarantine")
-    tagged.select(
-        "outcome",
-        "file_path",
-        "line_no",
-        F.when(~is_clean, F.col("line")).alias("line"),
-        "reason",
-        *[F.when(is_clean, F.col(name)).alias(name) for name in TRIP_SCHEMA.fieldNames()],
-    ).write.partitionBy("outcome").parquet(path)
-    return (
-        spark.read.parquet(f"{path}/outcome=quarantine")
-        .select("file_path", "line_no", "line", "reason")
-    )
+    tagged.where(F.col("reason").isNull()).select(*TRIP_SCHEMA.fieldNames()).write.parquet(f"{path}/trips")
+    unusable = tagged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+    unusable.write.parquet(f"{path}/unusable")
+    return spark.read.schema(unusable.schema).parquet(f"{path}/unusable")
 
 
 def summarize_quarantine(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,25 +13,20 @@ Two readers are offered:
 
 Scale notes: a single file may hold a large share of all lines, so nothing here
 partitions the lines by file. Per-file facts (the header line, trip counts) come
-from aggregations whose map-side combine emits one row per file per task, and
-per-line outputs join the lines with a per-file table that is broadcast only
-when the file listing proves it small.
+from aggregations of numbers whose map-side combine emits one row per file per
+task. Only lines up to the last header's position can be headers: those few are
+joined with the per-file positions, and every later line passes straight through.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-from tripclock.functions.cells import cell_at, line_form, split_cells, typed_cell
+from tripclock.functions.cells import cell_at, line_form, split_cells, typed_cell, unquoted
 from tripclock.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
-# Files listed up to this many are broadcast as a per-file table: about 80 bytes a
-# row, so at most about 20 MB goes to every executor. Above it the join is a
-# shuffle join, which adaptive execution still broadcasts if the table is small.
-MAX_BROADCAST_FILES = 250_000
-
 BLANK_LINE = r"^\s*$"
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -49,18 +44,49 @@ def read_landing_csv(
     NULL, a short row is padded with NULLs and extra cells are dropped. With
     ``timestamp_pattern`` the timestamp cells must match that pattern exactly.
     """
-    reader = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", True)
-        .option("recursiveFileLookup", recursive)
-    )
+    reader = spark.read.schema(file_cells(schema, timestamp_pattern)).options(**CSV_OPTIONS)
+    reader = reader.option("recursiveFileLookup", recursive)
     if timestamp_pattern is not None:
         reader = reader.option("timestampNTZFormat", timestamp_pattern).option(
             "timestampFormat", timestamp_pattern
         )
-    return reader.csv(path)
+    return typed_file_cells(reader.csv(path), schema)
+
+
+# Cells are split at every comma and read as text, so that files and line tables follow the same cell rules.
+CSV_OPTIONS = {"header": True, "mode": "PERMISSIVE", "enforceSchema": True, "quote": ""}
+
+
+def file_cells(schema: StructType = TRIP_SCHEMA, timestamp_pattern: str | None = None) -> StructType:
+    """``schema`` with text cells; with a pattern, timestamps are left to the CSV reader."""
+    by_reader = (TimestampNTZType, TimestampType) if timestamp_pattern is not None else ()
+    return StructType(
+        [f if isinstance(f.dataType, by_reader) else StructField(f.name, StringType()) for f in schema.fields]
+    )
+
+
+def typed_file_cells(cells: DataFrame, schema: StructType = TRIP_SCHEMA) -> DataFrame:
+    """Text cells of a file typed by the fixed schema."""
+    return cells.select(
+        *[
+            F.col(f.name) if c.dataType != StringType() else typed_cell(unquoted(F.col(f.name)), f.dataType).alias(f.name)
+            for f, c in zip(schema.fields, cells.schema.fields)
+        ]
+    )
+
+
+def write_landing_files(trips: DataFrame, path: str) -> None:
+    """Add trip lines to a landing folder as CSV files that each start with the header.
+
+    Spark writes one file per partition, so a large file of origin becomes several.
+    """
+    # One text column named like the whole header; a separator that no line has keeps lines as they are.
+    (
+        trips.select(F.col("line").alias(",".join(TRIP_COLUMNS)))
+        .write.mode("append")
+        .options(header=True, sep="\u0001", quote="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(path)
+    )
 
 
 def is_blank(line: Column | str = "line") -> Column:
@@ -83,18 +109,24 @@ def header_names_match(header: Column | str = "header") -> Column:
     return F.coalesce(names == expected, F.lit(False))
 
 
+def header_positions(lines: DataFrame) -> DataFrame:
+    """One row per file with a header: ``file_path, header_no``, its first line that is not blank."""
+    return lines.where(~is_blank("line")).groupBy("file_path").agg(F.min("line_no").alias("header_no"))
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file with a header: ``file_path, header_no, header``.
 
-    The header is the first line, by ``line_no``, that is not blank.
+    The texts are fetched from the lines up to the last header position only.
     """
+    positions = header_positions(lines)
+    early = lines.where(F.col("line_no") <= positions.agg(F.max("header_no")).scalar())
     return (
-        lines.where(~is_blank("line"))
-        .groupBy("file_path")
-        .agg(
-            F.min("line_no").alias("header_no"),
-            F.min_by("line", "line_no").alias("header"),
-        )
+        early.select("file_path", F.col("line_no").alias("header_no"), "line")
+        .where(~is_blank("line"))
+        .join(positions, ["file_path", "header_no"])
+        .groupBy("file_path", "header_no")
+        .agg(F.min("line").alias("header"))
     )
 
 
@@ -108,36 +140,25 @@ def listed_only(per_file: DataFrame, files: DataFrame) -> DataFrame:
     return per_file.join(files.select("file_path"), "file_path")
 
 
-def bounded_broadcast(per_file: DataFrame, files: DataFrame, max_files: int) -> DataFrame:
-    """Broadcast a per-file table when the listing proves it has few enough rows.
-
-    ``per_file`` is restricted to listed files, so its row count is at most the
-    number of listed paths (a path is listed once); above ``max_files`` the join
-    stays a shuffle join and adaptive execution splits a skewed file's partition.
-    """
-    listed = listed_only(per_file, files)
-    if files.count() <= max_files:
-        return F.broadcast(listed)
-    return listed
-
-
-def trip_lines(
-    lines: DataFrame, files: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES
-) -> DataFrame:
+def trip_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every trip line of the listed files: ``file_path, line_no, line``.
 
-    Blank lines and each file's header line are left out; repeated and
-    malformed lines stay.
+    Blank lines and each file's header line are left out; repeated and malformed lines
+    stay. Lines after the last header position of all files are trips and are never
+    shuffled; only the lines up to it are compared with their own file's header position.
+    Files that are not listed are left out: all their lines count as such early ones.
     """
-    headers = bounded_broadcast(
-        file_headers(lines).select("file_path", "header_no"), files, max_broadcast_files
-    )
-    return (
-        lines.where(~is_blank("line"))
-        .join(headers, "file_path")
+    filled = lines.where(~is_blank("line")).select("file_path", "line_no", "line")
+    positions = filled.groupBy("file_path").agg(F.min("line_no").alias("header_no"), F.max("line_no").alias("end_no"))
+    known = positions.join(files.select("file_path", F.lit(True).alias("listed")), "file_path", "left")
+    last = known.agg(F.max(F.when(F.col("listed"), F.col("header_no")).otherwise(F.col("end_no")))).scalar()
+    early = (
+        filled.where(F.col("line_no") <= last)
+        .join(listed_only(positions, files), "file_path")
         .where(F.col("line_no") > F.col("header_no"))
         .select("file_path", "line_no", "line")
     )
+    return filled.where(F.col("line_no") > last).unionByName(early)
 
 
 CELL_PREFIX = "_cell"
@@ -211,29 +232,19 @@ def count_trip_lines_by(
     """
     per_file_key = (
         lines.where(~is_blank("line"))
-        .select("file_path", "line_no", "line", key.alias(key_name))
+        .select("file_path", "line_no", key.alias(key_name))
         .groupBy("file_path", key_name)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.min("line_no").alias("first_no"),
-            F.min_by("line", "line_no").alias("first_line"),
         )
     )
     per_file_key = listed_only(per_file_key, files)
-    per_file = Window.partitionBy("file_path")
-    with_header = (
-        per_file_key.withColumn("header_no", F.min("first_no").over(per_file))
-        .withColumn(
-            "header",
-            F.max(F.when(F.col("first_no") == F.col("header_no"), F.col("first_line"))).over(per_file),
-        )
-        .withColumn(
-            "n",
-            F.col("n") - F.when(F.col("first_no") == F.col("header_no"), F.lit(1)).otherwise(F.lit(0)),
-        )
-    )
     if accept is not None:
-        with_header = with_header.where(accept)
+        per_file_key = listed_only(per_file_key, file_headers(lines).where(accept))
+    per_file = Window.partitionBy("file_path")
+    is_header = F.col("first_no") == F.min("first_no").over(per_file)
+    with_header = per_file_key.withColumn("n", F.col("n") - is_header.cast("int"))
     return (
         with_header.groupBy(key_name)
         .agg(F.sum("n").cast("bigint").alias("trip_count"))
@@ -242,24 +253,21 @@ def count_trip_lines_by(
 
 
 def per_file_line_stats(lines: DataFrame, flags: dict[str, Column]) -> DataFrame:
-    """Per file: trip lines, header text and, for each flag, the trip lines it holds for.
+    """Per file: trip lines and, for each flag, the trip lines it holds for.
 
     One aggregation over the non-blank lines; the header line's own flag values
     are subtracted, so the counts cover trip lines only. Files with no
     non-blank line have no row.
     """
     non_blank = lines.where(~is_blank("line")).select(
-        "file_path", "line_no", "line", *[c.cast("int").alias(n) for n, c in flags.items()]
+        "file_path", "line_no", *[c.cast("int").alias(n) for n, c in flags.items()]
     )
-    aggs = [
-        F.count(F.lit(1)).alias("_lines"),
-        F.min_by("line", "line_no").alias("header"),
-    ]
+    aggs = [F.count(F.lit(1)).alias("_lines")]
     for name in flags:
         aggs.append(F.sum(name).alias(f"_all_{name}"))
         aggs.append(F.min_by(name, "line_no").alias(f"_head_{name}"))
     stats = non_blank.groupBy("file_path").agg(*aggs)
-    out = [F.col("file_path"), F.col("header"), (F.col("_lines") - 1).cast("bigint").alias("trips")]
+    out = [F.col("file_path"), (F.col("_lines") - 1).cast("bigint").alias("trips")]
     for name in flags:
         out.append((F.col(f"_all_{name}") - F.col(f"_head_{name}")).cast("bigint").alias(name))
     return stats.select(*out)

@@ -24,20 +24,6 @@ def read_table(
     return df
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread a coarsely split input over the session's cores before CPU-heavy parsing.
-
-    A small table stored as one Parquet row group scans as a single task; when
-    the scan has fewer partitions than the default parallelism it is
-    redistributed round-robin. Inputs already split finer, as large tables
-    are, are returned unchanged and never shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str]:
     """Folder and file-name filter to stream the Parquet table stored at ``path``.
 

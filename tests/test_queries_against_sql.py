@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support import assert_same_rows, tables_dir
-from tripclock.operators import hourly, landing_checks, lookups, stored
-from tripclock.plans import jobs, landing_runs, sample
+from tripclock.operators import hourly, landing_checks, lookups, stored, trips
+from tripclock.plans import jobs, landing_runs, sample, upkeep
 from tripclock.sources import landing
 from tripclock.streaming.lookups import STREAM_LOOKUP_ANSWERS_SQL
 
@@ -58,6 +58,13 @@ CASES = [
     (jobs.answer_lookups, lookups.ANSWER_LOGGED_LOOKUPS_SQL),
     (jobs.replay_lookups_as_of, lookups.ANSWER_LOOKUPS_AS_OF_SQL),
     (jobs.stream_lookups, STREAM_LOOKUP_ANSWERS_SQL),
+    (upkeep.validated_trip_counts, landing_checks.VALIDATED_HOURLY_COUNTS_SQL),
+    (upkeep.compacted_results, stored.WORTH_KEEPING_SQL),
+    (upkeep.served_documents, upkeep.SERVED_DOCUMENTS_SQL),
+    (upkeep.trip_table, upkeep.TRIP_TABLE_SQL),
+    (upkeep.cleaned_trips, trips.DISTINCT_TRIPS_SQL),
+    (jobs.report_service_days, lookups.DAILY_SERVICE_REPORT_SQL),
+    (jobs.state_vendor_days, trips.VENDOR_STATEMENT_SQL),
 ]
 
 

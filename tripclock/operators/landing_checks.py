@@ -270,6 +270,20 @@ def redelivered_landing_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def skipped_landing_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Landing files that a validated run leaves out: ``file_path, reason``.
+
+    Reasons are ``no_header``, ``wrong_header`` and, among the other files, ``redelivered``.
+    """
+    headed = files.join(landing.file_headers(lines), "file_path", "left")
+    correct = landing.header_names_match("header")
+    reason = F.when(F.col("header").isNull(), "no_header").otherwise("wrong_header")
+    rejected = headed.where(~correct).select("file_path", reason.alias("reason"))
+    accepted = headed.where(correct).select(*files.columns)
+    redelivered = redelivered_landing_files(lines, accepted)
+    return rejected.unionByName(redelivered.select("file_path", F.lit("redelivered").alias("reason")))
+
+
 def hourly_counts_without_redeliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Trips per pickup hour over the landing files, each re-delivered file left out.
 
@@ -468,6 +482,21 @@ ranked AS (
     "GROUP BY 1"
 )
 
+# Test SQL of the trips per pickup hour over correct files, each delivered once, and usable trips.
+VALIDATED_HOURLY_COUNTS_SQL = (
+    landing.LANDING_TRIP_LINES_SQL
+    + f""", content AS (
+  SELECT file_path, list(line ORDER BY line) AS lines FROM trip_lines
+  WHERE file_path IN (SELECT file_path FROM headers WHERE {_HEADER_OK_SQL}) GROUP BY 1),
+ranked AS (
+  SELECT c.file_path, row_number() OVER (PARTITION BY c.lines ORDER BY f.arrived_at, c.file_path) AS delivery
+  FROM content c JOIN landing_files f ON c.file_path = f.file_path)
+SELECT CAST(hour({_FLEXIBLE_PICKUP_SQL}) AS INTEGER) AS pickup_hour, count(*) AS trip_count
+FROM trip_lines
+WHERE file_path IN (SELECT file_path FROM ranked WHERE delivery = 1) AND ({_FLEXIBLE_PICKUP_SQL}) IS NOT NULL
+GROUP BY 1"""
+)
+
 # Test SQL of the landing files that arrive a day or more after their newest pickup.
 LATE_LANDING_FILES_SQL = (
     landing.LANDING_TRIP_LINES_SQL

@@ -98,14 +98,20 @@ def _bucket(ts: Column, bucket_hours: int) -> Column:
     return F.floor(hours / F.lit(bucket_hours)).cast("bigint")
 
 
-def answer_lookups_as_of(
+def answer_lookups_as_of(lookups: DataFrame, results: DataFrame) -> DataFrame:
+    """Every distinct logged request with the answer it would have got when it was made."""
+    return dated_answers(lookups, results).drop("written_at")
+
+
+def dated_answers(
     lookups: DataFrame, results: DataFrame, bucket_hours: int = 1, salts: int = 16
 ) -> DataFrame:
     """Replay every distinct logged request against the rows stored by its request time.
 
     Only rows with ``written_at`` at or before ``requested_at`` count; among
     them the newest row of the hour answers. Returns ``request_id,
-    requested_at, hour, status, run_id, trip_count``.
+    requested_at, hour, status, run_id, trip_count, written_at``, the last three from the
+    answering row.
 
     This is an as-of join computed without pairing requests with stored rows:
 
@@ -202,5 +208,63 @@ def answer_lookups_as_of(
             status.alias("status"),
             F.when(valid, found.getField("run_id")).alias("run_id"),
             F.when(valid, found.getField(COUNT_COLUMN)).alias(COUNT_COLUMN),
+            F.when(valid, found.getField("written_at")).alias("written_at"),
+        )
+    )
+
+
+# Test SQL of the service's days.
+DAILY_SERVICE_REPORT_SQL = """
+WITH requests AS (SELECT DISTINCT request_id, requested_at, hour FROM hour_lookups),
+ranked AS (
+  SELECT r.request_id, d.written_at,
+         row_number() OVER (PARTITION BY r.request_id
+                            ORDER BY d.run_id DESC, d.written_at DESC, d.doc_id DESC) AS rn
+  FROM requests r JOIN result_docs d ON d.pickup_hour = r.hour AND d.written_at <= r.requested_at),
+asked AS (
+  SELECT CAST(r.requested_at AS DATE) AS day, count(*) AS requests,
+         count(*) FILTER (WHERE r.hour IS NULL OR r.hour NOT BETWEEN 0 AND 23) AS invalid,
+         count(*) FILTER (WHERE r.hour BETWEEN 0 AND 23 AND k.request_id IS NULL) AS not_found,
+         max(CASE WHEN r.hour BETWEEN 0 AND 23
+                  THEN (epoch_us(r.requested_at) - epoch_us(k.written_at)) // 1000000 END) AS max_age_seconds
+  FROM requests r LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) k ON r.request_id = k.request_id GROUP BY 1),
+ran AS (
+  SELECT day, count(*) AS runs
+  FROM (SELECT CAST(min(written_at) AS DATE) AS day FROM result_docs GROUP BY run_id) GROUP BY 1),
+span AS (SELECT min(day) AS a, max(day) AS b FROM (SELECT day FROM asked UNION ALL SELECT day FROM ran)),
+days AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
+SELECT day, coalesce(runs, 0), coalesce(requests, 0), coalesce(invalid, 0), coalesce(not_found, 0), max_age_seconds
+FROM days LEFT JOIN ran USING (day) LEFT JOIN asked USING (day)
+"""
+
+
+def daily_service_report(lookups: DataFrame, results: DataFrame) -> DataFrame:
+    """Per calendar day: runs stored, requests, how many failed, and the oldest answer's age.
+
+    A run belongs to the day of its first write. Quiet days between the first and the last
+    day have zeros; ``max_age_seconds`` is NULL on days without an answer. Requests and runs
+    are summed by day before they meet.
+    """
+    age = F.timestamp_diff("SECOND", F.col("written_at"), F.col("requested_at"))
+    asked = dated_answers(lookups, results).groupBy(F.to_date("requested_at").alias("day")).agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("status") == "invalid").alias("invalid"),
+        F.count_if(F.col("status") == "not_found").alias("not_found"),
+        F.max(age).alias("max_age_seconds"),
+    )
+    ran = (
+        results.groupBy("run_id")
+        .agg(F.to_date(F.min("written_at")).alias("day"))
+        .groupBy("day")
+        .agg(F.count("*").alias("runs"))
+    )
+    known = ran.unionByName(asked, allowMissingColumns=True)
+    quiet = known.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    return (
+        known.unionByName(quiet, allowMissingColumns=True)
+        .groupBy("day")
+        .agg(
+            *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("runs", "requests", "invalid", "not_found")],
+            F.max("max_age_seconds").alias("max_age_seconds"),
         )
     )

@@ -75,6 +75,19 @@ SELECT (SELECT newest FROM runs) AS run_id, (SELECT previous FROM runs) AS previ
 FROM latest GROUP BY pickup_hour
 """
 
+# Test SQL of the stored rows that a compacted history keeps.
+WORTH_KEEPING_SQL = """
+WITH latest AS (
+  SELECT * FROM result_docs
+  QUALIFY row_number() OVER (PARTITION BY run_id, pickup_hour ORDER BY written_at DESC, doc_id DESC) = 1),
+marked AS (
+  SELECT *, max(written_at) OVER (PARTITION BY run_id) AS run_end, max(written_at) OVER () AS table_end,
+         max(run_id) OVER (PARTITION BY pickup_hour) AS newest_run
+  FROM latest)
+SELECT doc_id, run_id, written_at, pickup_hour, trip_count FROM marked
+WHERE run_end >= table_end - INTERVAL 168 HOUR OR run_id = newest_run
+"""
+
 # Test SQL of the stored rows as JSON documents.
 SERVE_ALL_RESULTS_SQL = """
 SELECT '{"pickup_hour":' || coalesce(CAST(pickup_hour AS VARCHAR), 'null')
@@ -204,6 +217,26 @@ def run_drift(results: DataFrame) -> DataFrame:
     )
 
 
+def worth_keeping(results: DataFrame, recent_days: int = 7) -> DataFrame:
+    """The stored rows that a compacted history keeps, unchanged.
+
+    A retried hour keeps its latest write. Runs whose last write is at most ``recent_days``
+    before the table's last write stay whole; of older runs, only rows that are still
+    their hour's newest count stay. A second pass over the result changes nothing.
+    """
+    latest_write = F.max_by(F.struct(*results.columns), F.struct("written_at", "doc_id"))
+    latest = results.groupBy("run_id", HOUR_COLUMN).agg(latest_write.alias("row")).select("row.*")
+    oldest_recent = results.select(F.max("written_at") - F.make_dt_interval(F.lit(recent_days))).scalar()
+    recent = results.groupBy("run_id").agg((F.max("written_at") >= oldest_recent).alias("recent"))
+    newest = results.groupBy(F.col(HOUR_COLUMN).alias("newest_hour")).agg(F.max("run_id").alias("newest_run"))
+    return (
+        latest.join(recent, "run_id")
+        .join(newest, F.col(HOUR_COLUMN).eqNullSafe(F.col("newest_hour")))
+        .where(F.col("recent") | (F.col("run_id") == F.col("newest_run")))
+        .select(*results.columns)
+    )
+
+
 def run_history_summary(results: DataFrame) -> DataFrame:
     """Per run: documents, distinct non-NULL hours, NULL-hour presence, hours written
     more than once (NULL counted as one value), and the first and last write time."""

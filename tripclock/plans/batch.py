@@ -13,13 +13,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.errors import EmptyInputError
+from tripclock.errors import EmptyInputError, UnusableTripsError
+from tripclock.functions.timestamps import flexible_timestamp, hour_of_day
 from tripclock.operators.hourly import hourly_counts
-from tripclock.operators.landing_checks import checked_hourly_counts, header_mismatches
+from tripclock.operators.landing_checks import (
+    checked_hourly_counts,
+    header_mismatches,
+    quarantine_outcome,
+    skipped_landing_files,
+)
 from tripclock.plans.workspace import ensure_checkpoint_dir
-from tripclock.schema import COUNT_COLUMN
-from tripclock.sources.landing import read_landing_csv
-from tripclock.sources.results import next_run_id, read_results, write_run
+from tripclock.schema import COUNT_COLUMN, HOUR_COLUMN
+from tripclock.sources.landing import pickup_cell, read_landing_csv, trip_lines
+from tripclock.sources.results import next_run_id, write_run
 
 
 @dataclass(frozen=True)
@@ -93,6 +99,41 @@ def run_checked_batch(
     return CheckedBatchReport(report, rejected)
 
 
-def read_run(spark: SparkSession, result_path: str, run_id: int) -> DataFrame:
-    """The stored rows of one run."""
-    return read_results(spark, result_path).where(F.col("run_id") == F.lit(run_id))
+@dataclass(frozen=True)
+class ValidatedBatchReport:
+    """A validated run's report, the files it skipped and the trip lines it set aside."""
+
+    batch: BatchReport
+    skipped_files: DataFrame
+    unusable_lines: DataFrame
+
+
+def run_validated_batch(
+    spark: SparkSession,
+    lines: DataFrame,
+    files: DataFrame,
+    result_path: str,
+    quarantine_path: str,
+    strict: bool = False,
+) -> ValidatedBatchReport:
+    """Count usable trips of correct files, each delivery once, then replace the result table.
+
+    Skipped files are reported with a reason, unusable trip lines are written to a new table at
+    ``quarantine_path``. Without a usable trip, or with ``strict`` at any unusable one,
+    the run raises and writes neither table.
+    """
+    ensure_checkpoint_dir(spark)
+    skipped = skipped_landing_files(lines, files).checkpoint(eager=True)
+    trips = trip_lines(lines, files).join(skipped, "file_path", "left_anti")
+    hour = hour_of_day(flexible_timestamp(pickup_cell()))
+    counts = trips.groupBy(hour.alias(HOUR_COLUMN)).agg(F.count("*").alias(COUNT_COLUMN)).checkpoint(eager=True)
+    usable = counts.where(F.col(HOUR_COLUMN).isNotNull())
+    if usable.isEmpty():
+        raise EmptyInputError("no usable trip is left; nothing was written")
+    if strict and not counts.where(F.col(HOUR_COLUMN).isNull()).isEmpty():
+        raise UnusableTripsError("some trips have no usable pickup time; nothing was written")
+    unusable = quarantine_outcome(trips).where(F.col("reason").isNotNull())
+    unusable = unusable.select("file_path", "line_no", "line", "reason")
+    unusable.write.parquet(quarantine_path)
+    report = store_hourly_counts(spark, usable, result_path, "overwrite")
+    return ValidatedBatchReport(report, skipped, spark.read.schema(unusable.schema).parquet(quarantine_path))

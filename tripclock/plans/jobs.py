@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.errors import EmptyInputError
-from tripclock.operators import hourly, landing_checks, lookups, stored
+from tripclock.operators import hourly, landing_checks, lookups, stored, trips
 from tripclock.plans import batch, sample, serve
 from tripclock.plans.workspace import ensure_checkpoint_dir, fresh_dir
 from tripclock.functions.timestamps import hour_of_day
@@ -258,6 +258,11 @@ def missing_values(spark: SparkSession, tables: str) -> DataFrame:
     return hourly.missing_value_report(_trips(spark, tables))
 
 
+def state_vendor_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vendor's daily trips and amounts, with the trips whose total is off."""
+    return trips.vendor_statement(_trips(spark, tables))
+
+
 def csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """Stage the typed trips as a CSV folder with a header and read it back losslessly."""
     path = fresh_dir(spark, "trips-csv")
@@ -378,6 +383,11 @@ def replay_lookups_as_of(spark: SparkSession, tables: str) -> DataFrame:
     return lookups.answer_lookups_as_of(_lookups(spark, tables), _results(spark, tables))
 
 
+def report_service_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs, requests, failures and the age of answers, day by day."""
+    return lookups.daily_service_report(_lookups(spark, tables), _results(spark, tables))
+
+
 def stream_lookups(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the lookup log, append one answer per row to a table, and return that table."""
     work = fresh_dir(spark, "lookup-answers")

@@ -85,7 +85,14 @@ def test_near_copy_groups_match_brute_force(spark):
     assert Counter(map(tuple, found.collect())) == want
     kept = simhash.drop_near_copies(docs)
     assert kept.schema == docs.schema
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == sorted({first.get(roots[p], 0) for p in prints})
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == sorted(first.get(root, 0) for root in set(roots.values()))
+
+
+def test_groups_that_share_an_id_or_have_none_each_keep_a_row(spark):
+    texts = [prose(seed, 200) for seed in range(20, 24)]
+    rows = [(None, texts[0]), (None, texts[1]), (10, texts[2]), (10, texts[3]), (11, texts[3])]
+    kept = simhash.drop_near_copies(documents(spark, rows)).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter(rows[:4])
 
 
 def test_links_connect_all_close_fingerprints_also_in_split_cells(spark):

@@ -194,6 +194,19 @@ def near_copy_groups(
     like others. Null ids are ignored for the smallest id. Repeated rows are each
     returned; other columns are ignored; an empty table gives no rows.
     """
+    return _rooted_rows(docs, shingle_words, max_bits, id_col, text_col).select(
+        "id",
+        "text_hash",
+        F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+        "component_id",
+    )
+
+
+def _rooted_rows(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """Every row's ``id``, ``text_hash`` and ``print``, with its group's ``root`` fingerprint and ``component_id``.
+
+    Only ``root`` tells groups apart: groups can share their smallest id, or have none.
+    """
     prints = stored(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     distinct = stored(prints.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-prints")
     roots = component_roots(close_links(distinct, max_bits))
@@ -202,13 +215,8 @@ def near_copy_groups(
     )
     rooted = stored(rooted, "rooted-prints")
     smallest = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "groups")
-    labels = stored(rooted.join(smallest, "root").select("print", "component_id"), "labels")
-    return prints.join(labels, "print").select(
-        "id",
-        "text_hash",
-        F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
-        "component_id",
-    )
+    labels = stored(rooted.join(smallest, "root").select("print", "root", "component_id"), "labels")
+    return prints.join(labels, "print")
 
 
 def drop_near_copies(
@@ -219,11 +227,13 @@ def drop_near_copies(
     text_col: str = "text",
 ) -> DataFrame:
     """``docs`` with one row of every group of near copies, the one with the smallest id."""
-    groups = stored(near_copy_groups(docs, shingle_words, max_bits, id_col, text_col), "near-copies")
+    rows = _rooted_rows(docs, shingle_words, max_bits, id_col, text_col)
+    groups = stored(rows.select("id", "text_hash", "root", "component_id"), "near-copies")
     first = (
         groups.where(F.col("id").eqNullSafe(F.col("component_id")))
-        .groupBy(F.col("component_id").alias("first_id"))
+        .groupBy("root", F.col("component_id").alias("first_id"))
         .agg(F.min("text_hash").alias("first_hash"))
+        .drop("root")
     )
     same = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
     marked = groups.join(first, same, "left").select("id", "text_hash", F.col("first_hash").isNotNull().alias("keep"))

@@ -14,8 +14,7 @@ from tripclock.llm import packing, sharding
 def test_packed_sequences_hold_every_document_whole(spark):
     path = packing.default_tokenizer_file()
     exact = Tokenizer.from_file(path)
-    exact.encode_special_tokens = True
-    rows = [*odd_documents(), (30, "<|endoftext|> don't  stop  ​\r\n x", "r", None, 0, 0.5)]
+    rows = [*odd_documents(), (30, "<|endoftext|> don't  stop  ​\r\n x", "r", None, 0, 0.5), (31, "a <|endoftext|> b", "r", None, 0, 0.5)]
     docs = documents(spark, [(n, r[1]) for n, r in enumerate(rows)])
     pieces = packing.token_pieces(docs, path, end_id=2, length=256)
     packed = packing.pack_pieces(pieces, 256)
@@ -28,6 +27,7 @@ def test_packed_sequences_hold_every_document_whole(spark):
         ids = [t for _, _, part in parts for t in part]
         assert ids == [*exact.encode(row[1] or "", add_special_tokens=False).ids, 2]
         assert [p for p, *_ in parts] == list(range(len(parts))) and all(len(part) == 256 for *_, part in parts[1:])
+    assert [t for _, _, part in placed[len(rows) - 1] for t in part] == [64, 220, 50256, 275, 2]
     for places in sequences.values():
         at = 0
         for offset, length in sorted(places):

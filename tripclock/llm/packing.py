@@ -32,8 +32,8 @@ _TASK_ITEMS = 200_000
 def _encoder(path: str):
     """Function from a text to its ids under the byte-level BPE tokenizer file at ``path``.
 
-    The same merges run several times faster in the second library; texts with
-    characters outside the common ones go to the tokenizer itself.
+    The same merges run several times faster in the second library; texts with an added
+    token, or with characters outside the common ones, go to the tokenizer itself.
     """
     import json
 
@@ -41,18 +41,17 @@ def _encoder(path: str):
     from tokenizers import Tokenizer
 
     exact = Tokenizer.from_file(path)
-    exact.encode_special_tokens = True
-    special = {t["content"] for t in json.loads(exact.to_str())["added_tokens"]}
+    added = {t["content"] for t in json.loads(exact.to_str())["added_tokens"]}
     to_byte = _byte_letters()
     ranks = {
         bytes(to_byte[c] for c in token): i
         for token, i in exact.get_vocab(with_added_tokens=True).items()
-        if token not in special
+        if token not in added
     }
     fast = tiktoken.Encoding("byte-bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> list[int]:
-        if _COMMON.fullmatch(text):
+        if _COMMON.fullmatch(text) and not any(token in text for token in added):
             return fast.encode_ordinary(text)
         return exact.encode(text, add_special_tokens=False).ids
 

@@ -2,7 +2,8 @@
 
 A keyed Feistel network permutes all values of a format among themselves. So a card number
 stays a valid card number and a date a date, equal values get equal pseudonyms in every
-document, different ones never share one, and the holder of the key can undo it.
+document however they are written, different ones never share one, and the holder of the key
+can undo it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,20 @@ from tripclock.llm.tables import text_of
 ROUNDS = 8
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # up to the end of 2099
 
+#: Names of the months in several languages, in full and cut short.
+MONTHS = [
+    names.split()
+    for names in (
+        "january february march april may june july august september october november december",
+        "jan feb mar apr may jun jul aug sep oct nov dec",
+        "januar februar märz april mai juni juli august september oktober november dezember",
+        "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+        "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+    )
+]
+_MONTH_OF = {name: (names, i + 1) for names in reversed(MONTHS) for i, name in enumerate(names)} | {"sept": (MONTHS[1], 9)}
+_MONTH = "(?i:" + "|".join(sorted(_MONTH_OF, key=len, reverse=True)) + ")"
+
 
 class Permutation:
     """A keyed permutation of the whole numbers below a limit, one for each ``(kind, size)``."""
@@ -80,12 +95,35 @@ def _card(text: str, p: Permutation, undo: bool) -> str | None:
 
 
 def _phone(text: str, p: Permutation, undo: bool) -> str | None:
-    """Phone numbers keep their country code and length."""
+    """Phone numbers keep their country code and length; North American ones are the same with and without it."""
     digits = _digits(text)
+    if len(digits) == 10 and text[0] != "+" or len(digits) == 11 and digits[0] == "1":
+        code, number = digits[:-10], digits[-10:]
+        new = _permuted(p, number, "phone", undo)
+        while _dialled(new) != _dialled(number):
+            new = _permuted(p, new, "phone", undo)
+        return _with_digits(text, code + new)
     kept = len(digits) - min(10, len(digits) - 1)
     return _with_digits(text, digits[:kept] + _permuted(p, digits[kept:], "phone" + digits[:kept], undo))
 
 
+def _dialled(number: str) -> bool:
+    """Whether ten digits have the form of a North American number."""
+    return number[0] > "1" and number[3] > "1"
+
+
+def _social(text: str, p: Permutation, undo: bool) -> str | None:
+    """Valid US social security numbers become other valid ones."""
+    digits = _digits(text)
+    area, group, serial = int(digits[:3]), int(digits[3:5]), int(digits[5:])
+    if area in (0, 666) or area > 899 or not group or not serial:
+        return None
+    value = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    rest, serial = divmod(p.apply(value, 898 * 99 * 9999, "social", undo), 9999)
+    area, group = divmod(rest, 99)
+    return _with_digits(text, f"{area + 1 + (area >= 665):03}{group + 1:02}{serial + 1:04}")
+
+
 def _address(text: str, p: Permutation, undo: bool) -> str | None:
     """Network addresses become other ones of four numbers up to 255."""
     parts = [int(x) for x in text.split(".")]
@@ -95,25 +133,58 @@ def _address(text: str, p: Permutation, undo: bool) -> str | None:
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
+def _other_day(year: str, month: int, day: str, p: Permutation, undo: bool, late: bool = False) -> dt.date | None:
+    """The pseudonym of a real date of 1900 to 2099; with ``late`` one after the 12th of its month."""
+    try:
+        at = dt.date(int(year), month, int(day)).toordinal() - _FIRST_DAY
+    except ValueError:
+        return None
+    if not 0 <= at < _DAYS:
+        return None
+    at = p.apply(at, _DAYS, "date", undo)
+    while late and dt.date.fromordinal(at + _FIRST_DAY).day <= 12:
+        at = p.apply(at, _DAYS, "date", undo)
+    return dt.date.fromordinal(at + _FIRST_DAY)
+
+
 def _date(text: str, p: Permutation, undo: bool) -> str | None:
-    """Real dates of 1900 to 2099, written year first or last, become other such dates."""
+    """Dates in digits, year first or last, become other such dates.
+
+    With slashes the month comes first, unless it can't be one; such a date stays recognizable by a day after
+    the 12th. Undone, a date written without leading zeros may get them.
+    """
     a, sep, b, _, c = re.split(r"([-/.])", text)
     year_first = len(a) == 4
     year, month, day = (a, b, c) if year_first else (c, b, a)
-    month_first = not year_first and sep == "/"
+    slashed = not year_first and sep == "/"
+    month_first = slashed and int(a) <= 12
     if month_first:
         month, day = day, month
-    try:
-        at = dt.date(int(year), int(month), int(day)).toordinal() - _FIRST_DAY
-    except ValueError:
+    new = _other_day(year, int(month), day, p, undo, late=slashed and not month_first)
+    if new is None:
         return None
-    if not 0 <= at < _DAYS:
+    width = 2 if len(month) == len(day) == 2 else 1
+    month, day = f"{new.month:0{width}}", f"{new.day:0{width}}"
+    parts = (str(new.year), month, day) if year_first else (month, day, str(new.year)) if month_first else (day, month, str(new.year))
+    return sep.join(parts)
+
+
+def _named_date(text: str, p: Permutation, undo: bool) -> str | None:
+    """Dates with the month's name become other ones, named in the same language and length."""
+    name = next((m[0] for m in re.finditer(r"[^\W\d_]+", text) if m[0].lower() in _MONTH_OF), None)
+    if name is None:
+        return None
+    names, month = _MONTH_OF[name.lower()]
+    day, year = re.findall(r"[0-9]+", text)
+    new = _other_day(year, month, day, p, undo)
+    if new is None:
         return None
-    new = dt.date.fromordinal(p.apply(at, _DAYS, "date", undo) + _FIRST_DAY)
-    if year_first:
-        return f"{new.year}{sep}{new.month:02}{sep}{new.day:02}"
-    first, second = (new.month, new.day) if month_first else (new.day, new.month)
-    return f"{first:02}{sep}{second:02}{sep}{new.year}"
+    said = names[new.month - 1]
+    said = said.upper() if name.isupper() else said.capitalize() if name[0].isupper() else said
+    ending = "th" if new.day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(new.day % 10, "th")
+    values = {name: said, day: str(new.day), year: str(new.year)}
+    made = re.sub(r"[^\W\d_]+|[0-9]+", lambda m: values.get(m[0], m[0]), text)
+    return re.sub(r"(?<=[0-9])(?:st|nd|rd|th)\b", ending, made)
 
 
 def _account(text: str, p: Permutation, undo: bool) -> str | None:
@@ -122,11 +193,13 @@ def _account(text: str, p: Permutation, undo: bool) -> str | None:
     def rest(country: str, body: str) -> int:
         return int("".join(str(int(c, 36)) for c in body + country + "00")) % 97
 
-    country, check, body = text[:2], text[2:4], text[4:]
-    if 98 - rest(country, body) != int(check):
+    plain = text.replace(" ", "")
+    country, check, body = plain[:2], plain[2:4], plain[4:]
+    if len(body) < 11 or 98 - rest(country, body) != int(check):
         return None
-    new = _with_digits(body, _permuted(p, _digits(body), "account" + re.sub(r"\d", "0", text), undo))
-    return f"{country}{98 - rest(country, new):02}{new}"
+    new = _with_digits(body, _permuted(p, _digits(body), "account" + re.sub(r"\d", "0", plain), undo))
+    made = iter(f"{country}{98 - rest(country, new):02}{new}")
+    return "".join(c if c == " " else next(made) for c in text)
 
 
 def _mail(text: str, p: Permutation, undo: bool) -> str | None:
@@ -148,12 +221,19 @@ def _mail(text: str, p: Permutation, undo: bool) -> str | None:
 #: Kinds of personal data in the order in which they are tried at a place.
 FORMATS: dict[str, tuple[str, Callable[[str, Permutation, bool], str | None]]] = {
     "mail": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
-    "account": (r"\b[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}\b", _account),
-    "date": (r"(?<![\d.])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})(?![\d])", _date),
+    "account": (r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", _account),
+    "date": (r"(?<![\d.])(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4})(?![\d])", _date),
+    "named date": (
+        rf"(?<![\w.])[0-9]{{1,2}}(?:st|nd|rd|th|er|\.)?[ -](?:of |de )?{_MONTH}\.?,?[ -](?:de |del )?[0-9]{{4}}(?!\w)"
+        rf"|(?<!\w){_MONTH}\.? [0-9]{{1,2}}(?:st|nd|rd|th)?,? [0-9]{{4}}(?!\w)",
+        _named_date,
+    ),
+    "social": (r"(?<![\w.-])[0-9]{3}([- ])[0-9]{2}\1[0-9]{4}(?![\w-])", _social),
     "address": (r"(?<![\d.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\d]|\.[0-9])", _address),
     "phone": (
         r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?!\w)"
-        r"|(?<!\w)\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?!\w)",
+        r"|(?<!\w)\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?!\w)"
+        r"|(?<![\w.])1?[2-9][0-9]{2}[2-9][0-9]{6}(?!\w|\.[0-9])",
         _phone,
     ),
     "card": (r"(?<![\w.])[0-9](?:[ -]?[0-9]){12,18}(?!\w)", _card),
@@ -172,9 +252,13 @@ def pseudonymized(text: str, key: bytes, undo: bool = False) -> tuple[str, list[
     for kind, pattern, change in _PATTERNS:
         taken = []
         for m in pattern.finditer(free):
-            new = change(m[0], permutation, undo)
+            old = m[0]
+            new = change(old, permutation, undo)
+            while new is None and kind == "account" and " " in old:
+                old = old.rpartition(" ")[0]  # the last group may be a word that follows the number
+                new = change(old, permutation, undo)
             if new is not None:
-                taken.append((m.start(), m.end(), kind, new))
+                taken.append((m.start(), m.start() + len(old), kind.split()[-1], new))
         if taken:
             ends = [0, *(end for _, end, *_ in taken)]
             starts = [*(start for start, *_ in taken), len(free)]

@@ -19,7 +19,6 @@ from tripclock.llm.tables import stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Segments that are variable by their form: numbers, dates, long hexadecimal ids, with any file ending.
 VARIABLE = r"^(?:[0-9][0-9_.-]*|[0-9a-f-]{16,})(?:\.[a-z0-9]{1,5})?$"
-DEPTH = 6
 
 
 def host_of(url: Column) -> Column:
@@ -63,7 +62,7 @@ def judge_urls(
     read = read.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules)).withColumn(
         "segments",
         F.transform(
-            F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, DEPTH),
+            F.filter(F.split("path", "/"), lambda s: s != ""),
             lambda s: F.when(F.lower(s).rlike(VARIABLE), "*").otherwise(s),
         ),
     )
@@ -93,7 +92,8 @@ def _templates(shapes: DataFrame, least_share: float) -> DataFrame:
     and its share of blocked labels differs from the rest of the branch by over two standard errors.
     """
     shapes = shapes.withColumn("template", F.lit(""))
-    for level in range(DEPTH):
+    deepest = shapes.agg(F.max(F.size("segments"))).first()[0] or 0
+    for level in range(deepest):
         branch = ["host", "template"]
         here = shapes.withColumn("segment", F.get("segments", F.lit(level)))
         each = here.where("segment IS NOT NULL").groupBy(*branch, "segment")

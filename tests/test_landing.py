@@ -241,6 +241,42 @@ def test_files_and_line_tables_follow_the_same_pickup_rules(spark, scratch):
     assert sorted((r[0] for r in files.select(F.hour("tpep_pickup_datetime")).collect()), key=str) == want
 
 
+def test_files_and_line_tables_count_odd_lines_alike(spark, scratch):
+    """Lines corrupted for the test: carriage returns, control characters and very many cells."""
+    from tripclock.operators.landing_checks import hourly_counts_from_lines
+    from tripclock.plans.batch import run_hourly_batch
+    from tripclock.sources.results import read_results
+
+    odd = ["1,2015-01-08 13:39:20\r", "1,2015-01-08 13:39:20\r2,2015-01-08 14:39:20", "1,2015-01-08 15:39:20,\u0001",
+           "1\u0001,2015-01-08 15:39:20", "1,2015-01-08 16:39:20" + "," * 30_000, "\u0000,2015-01-08 17:39:20", '",\u0000"',
+           '"1,2015-01-08 18:39:20', "#,2015-01-08 19:39:20", " \t,2015-01-08 20:39:20", "\\", "1,2015-01-08 21:39:20,é\u2028"]
+    lines, listing = lines_frame(spark, {"a.csv": ["a,b", *odd]})
+    want = {13: 0, 14: 0, 15: 2, 16: 1, 17: 1, 18: 1, 19: 1, 20: 1, 21: 1, None: 4}
+    by_line = {r.pickup_hour: r.trip_count for r in hourly_counts_from_lines(lines, listing).collect()}
+    assert by_line == {hour: n for hour, n in want.items() if n}
+
+    os.makedirs(f"{scratch}/given")
+    with open(f"{scratch}/given/a.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("".join(line + "\n" for line in ["", "a,b", *odd]))
+    landing.write_landing_files(landing.trip_lines(lines, listing), f"{scratch}/written")
+    for folder in ("given", "written"):
+        report = run_hourly_batch(spark, f"{scratch}/{folder}", f"{scratch}/results-{folder}")
+        stored = read_results(spark, report.result_path)
+        assert {r.pickup_hour: r.trip_count for r in stored.collect()} == by_line
+
+
+def test_a_running_refresh_takes_files_by_arrival_time(spark):
+    from tripclock.plans.landing_runs import _arrival_steps
+
+    _, listing = lines_frame(spark, {f"{n}.csv": [] for n in range(40)})
+    at = F.timestamp_add("HOUR", F.split("file_path", r"\.")[0].cast("int") % 23, F.col("arrived_at"))
+    listing = listing.withColumn("arrived_at", at)
+    steps = [[r.arrived_at for r in listing.where(step).collect()] for step in _arrival_steps(listing, 4)]
+    assert len(steps) == 4 and sum(map(len, steps)) == 40 and all(steps)
+    assert all(max(early) < min(late) for early, late in zip(steps, steps[1:]))
+    assert [listing.where(step).count() for step in _arrival_steps(listing.limit(0), 4)] == [40]
+
+
 def test_a_cell_with_a_carriage_return_has_no_form(spark):
     from tripclock.functions.timestamps import flexible_timestamp, strict_timestamp
 

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tripclock.operators.lookups import answer_logged_lookups, answer_lookups_as_of
+from tripclock.operators.lookups import answer_logged_lookups, answer_lookups_as_of, dated_answers
 from tripclock.schema import RESULT_SCHEMA
 
 
@@ -58,7 +58,7 @@ def test_as_of_replay_matches_brute_force(spark):
     for bucket_hours, salts in ((1, 16), (24, 1), (24, 3)):
         got = {
             r.request_id: (r.status, r.run_id, r.trip_count)
-            for r in answer_lookups_as_of(reqs, hist, bucket_hours=bucket_hours, salts=salts).collect()
+            for r in dated_answers(reqs, hist, bucket_hours=bucket_hours, salts=salts).collect()
         }
         assert got == want
 

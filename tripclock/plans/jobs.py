@@ -171,17 +171,16 @@ def validate_landing(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantine_landing_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Split trip lines into a clean trip table and a quarantine table; return the quarantine.
+    """Write trip lines to one table partitioned into clean trips and quarantine; return the quarantine.
 
-    The clean table holds the trips typed by the fixed schema, the quarantine each
+    The clean partition holds the trips typed by the fixed schema, the quarantine each
     unusable line with its reason. Either may be empty.
     """
     tagged = landing_checks.quarantine_outcome(landing.trip_lines(_lines(spark, tables), _files(spark, tables)))
     path = fresh_dir(spark, "quarantine")
-    tagged.where(F.col("reason").isNull()).select(*TRIP_SCHEMA.fieldNames()).write.parquet(f"{path}/trips")
-    unusable = tagged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
-    unusable.write.parquet(f"{path}/unusable")
-    return spark.read.schema(unusable.schema).parquet(f"{path}/unusable")
+    tagged.write.partitionBy("outcome").parquet(path)
+    unusable = spark.read.schema(tagged.schema).parquet(path).where(F.col("outcome") == "quarantine")
+    return unusable.select("file_path", "line_no", "line", "reason")
 
 
 def summarize_quarantine(spark: SparkSession, tables: str) -> DataFrame:

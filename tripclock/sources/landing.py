@@ -22,15 +22,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampType
 
-from tripclock.functions.cells import cell_at, line_form, split_cells, typed_cell, unquoted
+from tripclock.functions.cells import cell_at, line_form, split_cells, typed_cell
 from tripclock.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
 BLANK_LINE = r"^\s*$"
 BYTE_ORDER_MARK = "\ufeff"
 
 
+#: Spark's CSV source takes each file's header off and gives every later line whole: neither the separator nor the
+#: quote can occur in a line, so carriage returns, control characters and any number of cells leave it as it is.
+LINE_OPTIONS = {
+    "header": True, "enforceSchema": True, "mode": "PERMISSIVE",
+    "lineSep": "\n", "sep": "\n", "quote": "\n", "escape": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_landing_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -43,36 +52,27 @@ def read_landing_csv(
     Cells bind by position; header names are not checked. A malformed cell is
     NULL, a short row is padded with NULLs and extra cells are dropped. With
     ``timestamp_pattern`` the timestamp cells must match that pattern exactly.
+    Lines are typed as those of a line table are, but one made of control characters
+    only counts as blank.
     """
-    reader = spark.read.schema(file_cells(schema, timestamp_pattern)).options(**CSV_OPTIONS)
-    reader = reader.option("recursiveFileLookup", recursive)
-    if timestamp_pattern is not None:
-        reader = reader.option("timestampNTZFormat", timestamp_pattern).option(
-            "timestampFormat", timestamp_pattern
-        )
-    return typed_file_cells(reader.csv(path), schema)
-
-
-# Cells are split at every comma and read as text, so that files and line tables follow the same cell rules.
-CSV_OPTIONS = {"header": True, "mode": "PERMISSIVE", "enforceSchema": True, "quote": ""}
+    reader = spark.read.schema("line string").options(**LINE_OPTIONS).option("recursiveFileLookup", recursive)
+    return typed_lines(reader.csv(path), schema, timestamp_pattern)
 
 
-def file_cells(schema: StructType = TRIP_SCHEMA, timestamp_pattern: str | None = None) -> StructType:
-    """``schema`` with text cells; with a pattern, timestamps are left to the CSV reader."""
-    by_reader = (TimestampNTZType, TimestampType) if timestamp_pattern is not None else ()
-    return StructType(
-        [f if isinstance(f.dataType, by_reader) else StructField(f.name, StringType()) for f in schema.fields]
-    )
+def typed_lines(
+    lines: DataFrame, schema: StructType = TRIP_SCHEMA, timestamp_pattern: str | None = None
+) -> DataFrame:
+    """The trip lines in column ``line`` typed by the fixed schema; unread columns cost nothing."""
 
+    def typed(cell: Column, data_type: DataType) -> Column:
+        if timestamp_pattern is None or not isinstance(data_type, (TimestampNTZType, TimestampType)):
+            return typed_cell(cell, data_type)
+        options = {"timestampFormat": timestamp_pattern, "timestampNTZFormat": timestamp_pattern}
+        return F.from_csv(cell, f"t {data_type.simpleString()}", options)["t"]
 
-def typed_file_cells(cells: DataFrame, schema: StructType = TRIP_SCHEMA) -> DataFrame:
-    """Text cells of a file typed by the fixed schema."""
-    return cells.select(
-        *[
-            F.col(f.name) if c.dataType != StringType() else typed_cell(unquoted(F.col(f.name)), f.dataType).alias(f.name)
-            for f, c in zip(schema.fields, cells.schema.fields)
-        ]
-    )
+    split = lines.select(split_cells("line").alias("_cells"))
+    cells = split.select(*[cell_at(F.col("_cells"), i).alias(f.name) for i, f in enumerate(schema.fields)])
+    return cells.select(*[typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_landing_files(trips: DataFrame, path: str) -> None:
@@ -80,13 +80,8 @@ def write_landing_files(trips: DataFrame, path: str) -> None:
 
     Spark writes one file per partition, so a large file of origin becomes several.
     """
-    # One text column named like the whole header; a separator that no line has keeps lines as they are.
-    (
-        trips.select(F.col("line").alias(",".join(TRIP_COLUMNS)))
-        .write.mode("append")
-        .options(header=True, sep="\u0001", quote="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(path)
-    )
+    # One text column named like the whole header.
+    trips.select(F.col("line").alias(",".join(TRIP_COLUMNS))).write.mode("append").options(**LINE_OPTIONS).csv(path)
 
 
 def is_blank(line: Column | str = "line") -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripclock.operators.hourly import hourly_counts
 from tripclock.schema import TRIP_SCHEMA
-from tripclock.sources.landing import CSV_OPTIONS, file_cells, typed_file_cells
+from tripclock.sources.landing import LINE_OPTIONS, typed_lines
 from tripclock.sources.results import write_run
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -25,14 +25,10 @@ def landing_trip_stream(
     spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream landing CSV files with a header and the fixed schema, oldest file first."""
-    reader = (
-        spark.readStream.schema(file_cells())
-        .options(**CSV_OPTIONS)
-        .option("latestFirst", False)
-    )
+    reader = spark.readStream.schema("line string").options(**LINE_OPTIONS).option("latestFirst", False)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return typed_file_cells(reader.csv(landing_path))
+    return typed_lines(reader.csv(landing_path))
 
 
 def typed_trip_stream(

@@ -3,10 +3,11 @@
 import pytest
 
 from tests.support import assert_same_rows, tables_dir
-from tripclock.operators import hourly, landing_checks, lookups, stored, trips
-from tripclock.plans import jobs, landing_runs, sample, upkeep
+from tripclock.operators import demand, fleet, hourly, landing_checks, lookups, stored, trips
+from tripclock.plans import analyses, jobs, landing_runs, sample, upkeep, withdrawals
 from tripclock.sources import landing
 from tripclock.streaming.lookups import STREAM_LOOKUP_ANSWERS_SQL
+from tripclock.streaming.trip_totals import TRIP_TOTALS_SQL
 
 CASES = [
     (jobs.parse_landing_csv, landing.CSV_SCAN_SQL),
@@ -65,6 +66,11 @@ CASES = [
     (upkeep.cleaned_trips, trips.DISTINCT_TRIPS_SQL),
     (jobs.report_service_days, lookups.DAILY_SERVICE_REPORT_SQL),
     (jobs.state_vendor_days, trips.VENDOR_STATEMENT_SQL),
+    (analyses.unusual_vendor_periods, demand.UNUSUAL_PERIODS_SQL),
+    (analyses.taxis_under_way, fleet.TRIPS_ON_THE_ROAD_SQL),
+    (analyses.travel_times, fleet.AREA_TRAVEL_TIMES_SQL),
+    (analyses.counts_after_withdrawal, withdrawals.COUNTS_AFTER_WITHDRAWAL_SQL),
+    (analyses.streamed_trip_totals, TRIP_TOTALS_SQL),
 ]
 
 
@@ -80,6 +86,8 @@ SESSION_SENSITIVE = [
     (jobs.zoned_trip_counts, landing_checks.ZONED_HOURLY_COUNTS_SQL),
     (jobs.trips_per_hour, hourly.HOURLY_COUNTS_SQL),
     (jobs.replay_lookups_as_of, lookups.ANSWER_LOOKUPS_AS_OF_SQL),
+    (analyses.unusual_vendor_periods, demand.UNUSUAL_PERIODS_SQL),
+    (analyses.taxis_under_way, fleet.TRIPS_ON_THE_ROAD_SQL),
 ]
 
 

@@ -7,6 +7,8 @@ jobs behave the same with ANSI mode on or off.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,3 +81,19 @@ def is_valid_hour(hour: Column | str) -> Column:
     """True for an hour between 0 and 23 inclusive; false for NULL or any other value."""
     hour = _col(hour)
     return F.coalesce(hour.between(FIRST_HOUR, LAST_HOUR), F.lit(False))
+
+
+def wall_clock(at: _dt.datetime) -> Column:
+    """``at`` as a TIMESTAMP_NTZ literal (a plain literal would depend on the session time zone)."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def start_of_hour(ts: Column | str) -> Column:
+    """The wall-clock hour that a TIMESTAMP_NTZ lies in, whatever the session time zone."""
+    ts = _col(ts)
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.extract(F.lit("SECOND"), ts))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Wall-clock seconds from ``start`` to ``end`` as an exact DECIMAL, negative if ``end`` comes first."""
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")

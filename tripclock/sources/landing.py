@@ -213,17 +213,16 @@ def pickup_cell(line: Column | str = "line") -> Column:
     return cell_at(split_cells(line), 1)
 
 
-def count_trip_lines_by(
+def trip_lines_per_file(
     lines: DataFrame, files: DataFrame, key: Column, key_name: str, accept: Column | None = None
 ) -> DataFrame:
-    """Count trip lines per value of ``key`` (a per-line expression), NULL a group.
+    """Count each file's trip lines per value of ``key`` (a per-line expression), NULL a group.
 
     The lines are scanned once and never shuffled or joined as lines: counts
-    are first taken per ``(file_path, key)`` with map-side combine, each file's
-    header line is subtracted from the group it fell into, and the per-file
-    counts are summed per key. ``accept``, a per-file condition on the
-    ``header`` column, keeps only the files it holds for. Keys whose count is
-    zero have no row.
+    are taken per ``(file_path, key)`` with map-side combine, and each file's
+    header line is subtracted from the group it fell into. ``accept``, a per-file
+    condition on the ``header`` column, keeps only the files it holds for. Returns
+    ``file_path``, the key and ``trip_count``, which is never zero.
     """
     per_file_key = (
         lines.where(~is_blank("line"))
@@ -239,12 +238,16 @@ def count_trip_lines_by(
         per_file_key = listed_only(per_file_key, file_headers(lines).where(accept))
     per_file = Window.partitionBy("file_path")
     is_header = F.col("first_no") == F.min("first_no").over(per_file)
-    with_header = per_file_key.withColumn("n", F.col("n") - is_header.cast("int"))
-    return (
-        with_header.groupBy(key_name)
-        .agg(F.sum("n").cast("bigint").alias("trip_count"))
-        .where(F.col("trip_count") > 0)
-    )
+    counts = per_file_key.select("file_path", key_name, (F.col("n") - is_header.cast("int")).alias("trip_count"))
+    return counts.where(F.col("trip_count") > 0)
+
+
+def count_trip_lines_by(
+    lines: DataFrame, files: DataFrame, key: Column, key_name: str, accept: Column | None = None
+) -> DataFrame:
+    """Count the trip lines of all files per value of ``key``, as :func:`trip_lines_per_file` does per file."""
+    per_file = trip_lines_per_file(lines, files, key, key_name, accept)
+    return per_file.groupBy(key_name).agg(F.sum("trip_count").cast("bigint").alias("trip_count"))
 
 
 def per_file_line_stats(lines: DataFrame, flags: dict[str, Column]) -> DataFrame:

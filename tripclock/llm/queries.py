@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of corpus tables.
 
 Every function takes ``(spark, tables)``, the folder that holds ``documents``, ``labels``,
-``benchmark`` and ``pages`` as ``<name>.parquet``, and works on whole tables.
+``benchmark``, ``pages`` and ``embeddings`` as ``<name>.parquet``, and works on whole tables.
 """
 
 from __future__ import annotations
@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from tripclock.llm import (
     decontamination,
     exact_dedup,
+    neighbours,
     packing,
     page_text,
     pii,
+    ranked_search,
+    resampling,
     secrets,
     sharding,
     simhash,
@@ -153,3 +156,21 @@ def private_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with pseudonyms for the personal data in it."""
     found = pii.pseudonymize(read_table(spark, tables, "documents"))
     return found.select(F.col("id").alias("doc_id"), "text", "spans")
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents most like each item of the benchmark by the words that they share."""
+    found = ranked_search.search_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), k=10)
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def vector_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    asked = F.col("vec_id") % 50 == 0
+    return neighbours.nearest_neighbours(read_table(spark, tables, "embeddings"), asked, k=5).withColumnRenamed("id", "vec_id")
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the quarter of them drawn by it."""
+    drawn = resampling.resample(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), percent=25)
+    return drawn.withColumnRenamed("id", "doc_id")

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_documents, prose
-from tripclock.llm import exact_dedup, simhash
+from tripclock.llm import components, exact_dedup, simhash, tables
 from tripclock.llm.components import component_roots
 
 
@@ -117,6 +117,14 @@ def test_components_of_long_chains_and_stars(spark):
     assert {r["node"]: r["root"] for r in found.collect()} == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 130)}}
 
 
+def test_a_long_ascending_chain_takes_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(components, "stored", lambda df, label: steps.append(label) or tables.stored(df, label))
+    found = component_roots(spark.createDataFrame([(i, i + 1) for i in range(400)], "a long, b long"))
+    assert {r["root"] for r in found.collect()} == {0} and found.count() == 401
+    assert steps.count("nearest") <= 25
+
+
 def test_empty_tables_give_no_rows(spark):
     none = documents(spark, [])
     assert exact_dedup.duplicate_groups(none).isEmpty() and exact_dedup.drop_exact_copies(none).isEmpty()

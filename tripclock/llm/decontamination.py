@@ -53,10 +53,8 @@ class WindowTable:
             if step:
                 end += step
                 continue
-            here = words[end - size : end]
-            for window, items in self.ending[part].items():
-                if all(map(bytes.__eq__, window, here)):
-                    yield end, items
+            if items := self.ending[part].get(tuple(words[end - size : end])):
+                yield end, items
             end += 1
 
 
@@ -89,7 +87,7 @@ def test_passages(
     whole. Returns per row of ``docs``: ``id``, ``text_hash``, ``n_words``, ``hits`` (word
     ranges ``start``, ``end`` that passages cover, merged and in order) and ``items`` (ids
     of the items with a passage there, as sorted strings). Null and empty texts have no
-    words; items without an id are ignored. Repeated rows are each returned; other columns are
+    words; passages of items without an id are found, but not listed. Repeated rows are each returned; other columns are
     ignored. Test items reach the tasks in blocks of about ``block_bytes`` of text, so any
     number of them can be searched.
     """
@@ -128,7 +126,7 @@ def _finders(items: DataFrame, window_words: int, id_col: str, text_col: str, bl
     """A search function over a UTF-8 text column for each block of the test items."""
     tests = items.select(
         F.col(id_col).cast("string").alias("item"), text_of(text_col).cast("binary").alias("text")
-    ).where("item IS NOT NULL")
+    )
     size = tests.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
     block_no = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
@@ -155,7 +153,7 @@ def _finder(items: list[tuple[str, bytes]], window_words: int):
             found = [(end - t.size, end, ids) for t in tables for end, ids in t.search(words)]
             counts.append(len(words))
             ranges.append(merged_ranges([(a, b) for a, b, _ in found]))
-            names.append(sorted(set().union(*(ids for _, _, ids in found))))
+            names.append(sorted(set().union(*(ids for _, _, ids in found)) - {None}))
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(ranges, _RANGES), pa.array(names, pa.list_(pa.string()))],
             names=["n_words", "hits", "items"],
@@ -190,7 +188,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """``docs`` without the rows that hold a passage of a test item, all columns as they are.
 
-    Nothing is shuffled. Each further block of test items is a further pass over what is left.
+    Null and empty texts hold none and stay, repeated rows stay or go together, and without documents or
+    test items nothing changes. Nothing is shuffled. Each further block of test items is a further pass over what is left.
     """
     finders = _finders(items, window_words, item_id_col, item_text_col, block_bytes)
     for i, find in enumerate(finders):

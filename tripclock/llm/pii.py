@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tripclock.llm.tables import text_of
 
 ROUNDS = 8
+#: Longest part of a mail name that is permuted as one number; the network mixes up to twice 128 bits.
+MAIL_PART = 48
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # up to the end of 2099
 
 #: Names of the months in several languages, in full and cut short.
@@ -205,6 +207,11 @@ def _account(text: str, p: Permutation, undo: bool) -> str | None:
 def _mail(text: str, p: Permutation, undo: bool) -> str | None:
     """Mail addresses keep their domain; letters of the name become letters, digits digits."""
     name, domain = text.rsplit("@", 1)
+    parts = (name[at : at + MAIL_PART] for at in range(0, len(name), MAIL_PART))
+    return "".join(_mail_part(part, p, undo) for part in parts) + "@" + domain
+
+
+def _mail_part(name: str, p: Permutation, undo: bool) -> str:
     sizes = [26 if c.isalpha() else 10 if c.isdigit() else 1 for c in name]
     value, total = 0, 1
     for c, size in zip(name.lower(), sizes):
@@ -215,12 +222,28 @@ def _mail(text: str, p: Permutation, undo: bool) -> str | None:
     for c, size in zip(reversed(name), reversed(sizes)):
         value, digit = divmod(value, size)
         made.append(chr(97 + digit) if size == 26 else str(digit) if size == 10 else c)
-    return "".join(reversed(made)) + "@" + domain
+    return "".join(reversed(made))
+
+
+_MAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+
+
+def _mails(text: str) -> Iterator[re.Match]:
+    """Mail addresses from left to right, looked for around each ``@``: long runs of letters cost one look."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > free and text[start - 1] in _MAIL_NAME:
+            start -= 1
+        if found := _MAIL.match(text, start):
+            yield found
+            free = found.end()
+        at = text.find("@", max(at + 1, free))
 
 
-#: Kinds of personal data in the order in which they are tried at a place.
+#: Kinds of personal data in the order in which they are tried at a place, after mail addresses.
 FORMATS: dict[str, tuple[str, Callable[[str, Permutation, bool], str | None]]] = {
-    "mail": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
     "account": (r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", _account),
     "date": (r"(?<![\d.])(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4})(?![\d])", _date),
     "named date": (
@@ -239,7 +262,8 @@ FORMATS: dict[str, tuple[str, Callable[[str, Permutation, bool], str | None]]] =
     "card": (r"(?<![\w.])[0-9](?:[ -]?[0-9]){12,18}(?!\w)", _card),
 }
 _USEFUL = re.compile(r"[0-9]|@")
-_PATTERNS = [(kind, re.compile(pattern), change) for kind, (pattern, change) in FORMATS.items()]
+_SEARCHES = [("mail", _mails, _mail)]
+_SEARCHES += [(kind, re.compile(pattern).finditer, change) for kind, (pattern, change) in FORMATS.items()]
 
 
 def pseudonymized(text: str, key: bytes, undo: bool = False) -> tuple[str, list[tuple[int, int, str]]]:
@@ -249,9 +273,9 @@ def pseudonymized(text: str, key: bytes, undo: bool = False) -> tuple[str, list[
     permutation = Permutation(key)
     found: list[tuple[int, int, str, str]] = []
     free = text
-    for kind, pattern, change in _PATTERNS:
+    for kind, search, change in _SEARCHES:
         taken = []
-        for m in pattern.finditer(free):
+        for m in search(free):
             old = m[0]
             new = change(old, permutation, undo)
             while new is None and kind == "account" and " " in old:

@@ -2,15 +2,17 @@
 
 Candidates come from patterns. A credential belongs to one owner; an example from a manual
 turns up with many. So the hashes of all candidates are counted over the whole corpus by
-distinct owners and repositories, and only those that few owners have count as live.
+distinct owners and repositories, and only those that few of both have count as live.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -56,10 +58,14 @@ def candidates(text: str) -> Iterator[tuple[str, int, int, str]]:
             taken.append(m.span())
             yield "hex", *m.span(), m[0]
     if b"1" * 20 in raw.translate(_IS_TOKEN):
+        taken.sort()
+        ends = list(accumulate((end for _, end in taken), max))  # how far the spans up to each one reach
         for m in _RANDOM.finditer(text):
             value = m[0]
             mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-            if mixed and _bits(value) >= 3.5 and not any(a < m.end() and m.start() < b for a, b in taken):
+            before = bisect_left(taken, (m.end(), 0))
+            free = not before or ends[before - 1] <= m.start()
+            if mixed and free and _bits(value) >= 3.5:
                 yield "random", *m.span(), value
 
 
@@ -82,6 +88,7 @@ def find_secrets(
     owner: Column,
     repository: Column,
     most_owners: int = 2,
+    most_repositories: int = 10,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -89,7 +96,7 @@ def find_secrets(
 
     Returns ``id`` and ``spans``, an array in text order of ``start``, ``kind`` (place in ``KINDS``),
     ``end``, ``owners`` and ``repositories`` (how many distinct ones have the value) and ``live`` (at
-    most ``most_owners`` owners). Values themselves are only kept as hashes. Null texts count as empty;
+    most ``most_owners`` owners and ``most_repositories`` repositories have it). Values themselves are only kept as hashes. Null texts count as empty;
     a null owner or repository counts as one of its own. Repeated rows are each returned,
     other columns are ignored, and an empty table gives no rows.
     """
@@ -113,6 +120,7 @@ def find_secrets(
         by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")),
         "secret-owners",
     )
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     judged = (
         each.select("row_no", "span.*")
         .join(spread, "value")
@@ -120,7 +128,7 @@ def find_secrets(
         .agg(
             F.array_sort(
                 F.collect_list(
-                    F.struct("start", "kind", "end", "owners", "repositories", (F.col("owners") <= most_owners).alias("live"))
+                    F.struct("start", "kind", "end", "owners", "repositories", live.alias("live"))
                 )
             ).alias("judged")
         )

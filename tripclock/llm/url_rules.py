@@ -46,7 +46,6 @@ def judge_urls(
     rules: dict[str, str],
     id_col: str = "page_id",
     url_col: str = "url",
-    least_share: float = 0.01,
     smoothing: float = 5.0,
 ) -> DataFrame:
     """``allow`` or ``block`` for every row of ``pages``.
@@ -72,7 +71,7 @@ def judge_urls(
         F.count(said).alias("labelled"),
         F.sum((said == "block").cast("long")).alias("blocked"),
     )
-    templates = stored(_templates(stored(counts.na.fill(0, ["blocked"]), "url-shapes"), least_share), "url-templates")
+    templates = stored(_templates(stored(counts.na.fill(0, ["blocked"]), "url-shapes")), "url-templates")
     purity = _purity(templates, smoothing)
     return read.join(purity, ["host", "segments"]).select(
         "id",
@@ -85,45 +84,58 @@ def judge_urls(
     )
 
 
-def _templates(shapes: DataFrame, least_share: float) -> DataFrame:
+def _templates(shapes: DataFrame) -> DataFrame:
     """``shapes`` with the ``template`` of each, decided from the first segment to the last.
 
-    A segment stays literal when it holds at least ``least_share`` of the addresses at its branch
-    and its share of blocked labels differs from the rest of the branch by over two standard errors.
+    A segment stays literal when its share of blocked labels differs from the rest of its branch by over
+    two standard errors. Each step skips the segments that a whole branch shares, and ends branches whose
+    labels agree or are too few to ever differ. So deep paths take no more steps than others.
     """
-    shapes = shapes.withColumn("template", F.lit(""))
-    deepest = shapes.agg(F.max(F.size("segments"))).first()[0] or 0
-    for level in range(deepest):
-        branch = ["host", "template"]
-        here = shapes.withColumn("segment", F.get("segments", F.lit(level)))
-        each = here.where("segment IS NOT NULL").groupBy(*branch, "segment")
-        children = each.agg(*[F.sum(c).alias(c) for c in ("n", "labelled", "blocked")])
-        totals = children.groupBy(*branch).agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "blocked")])
-        rest = F.col("all_labelled") - F.col("labelled")
-        pooled = F.col("all_blocked") / F.col("all_labelled")
-        gap = F.abs(F.col("blocked") / F.col("labelled") - (F.col("all_blocked") - F.col("blocked")) / rest)
-        error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / rest))
-        distinct = F.when((F.col("labelled") > 0) & (rest > 0), gap > 2 * error).otherwise(False)
-        literal = (
-            children.join(totals, branch)
-            .where((F.col("n") >= least_share * F.col("all_n")) & (F.col("segment") != "*") & distinct)
-            .select(*branch, "segment", F.lit(True).alias("literal"))
+    branch, ended = ["host", "template"], F.size("rest") == 0
+    settled: list[DataFrame] = []
+    left = shapes.withColumns({"template": F.lit(""), "rest": F.col("segments")})
+
+    def wildcards(n: Column) -> Column:
+        return F.concat("template", F.repeat(F.lit("/*"), n)).alias("template")
+
+    while True:
+        stats = left.groupBy(*branch).agg(
+            F.min("rest").alias("low"), F.max("rest").alias("high"), *[F.sum(c).alias(f"all_{c}") for c in ("labelled", "blocked")]
+        )
+        # What the least and the greatest path begin with, all paths between them begin with.
+        alike = F.array_position(F.zip_with("low", "high", lambda x, y: x.eqNullSafe(y)), F.lit(False)).cast("int")
+        stats = stats.select(
+            *branch,
+            F.when(alike == 0, F.size("low")).otherwise(alike - 1).alias("shared"),
+            # With the best split of n labels the gap is 1 and its error the root of 1 / n.
+            ((F.col("all_labelled") > 4) & F.col("all_blocked").between(1, F.col("all_labelled") - 1)).alias("open"),
         )
-        step = F.when(F.col("literal"), F.col("segment")).otherwise("*")
-        shapes = stored(
-            here.join(literal, [*branch, "segment"], "left").select(
-                "host",
-                "segments",
-                "n",
-                "labelled",
-                "blocked",
-                F.when(F.col("segment").isNull(), F.col("template"))
-                .otherwise(F.concat("template", F.lit("/"), step))
-                .alias("template"),
-            ),
-            "url-branches",
+        here = stored(left.join(stats, branch), "url-branches")
+        settled.append(here.where("NOT open").select(*shapes.columns, wildcards(F.size("rest"))))
+        here = here.where("open").select(
+            *shapes.columns, wildcards(F.col("shared")), F.slice("rest", F.col("shared") + 1, F.size("rest")).alias("rest")
         )
-    return shapes
+        settled.append(here.where(ended).select(*shapes.columns, "template"))
+        here = here.where(~ended).withColumn("segment", F.get("rest", F.lit(0)))
+        if here.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        left = here.join(_steps(here), [*branch, "segment"]).select(
+            *shapes.columns, F.concat_ws("/", "template", "step").alias("template"), F.slice("rest", F.lit(2), F.size("rest")).alias("rest")
+        )
+
+
+def _steps(here: DataFrame) -> DataFrame:
+    """For each ``segment`` of a branch, the ``step`` in its template: the segment itself or a wildcard."""
+    branch = ["host", "template"]
+    children = here.groupBy(*branch, "segment").agg(*[F.sum(c).alias(c) for c in ("labelled", "blocked")])
+    totals = children.groupBy(*branch).agg(*[F.sum(c).alias(f"all_{c}") for c in ("labelled", "blocked")])
+    rest = F.col("all_labelled") - F.col("labelled")
+    pooled = F.col("all_blocked") / F.col("all_labelled")
+    gap = F.abs(F.col("blocked") / F.col("labelled") - (F.col("all_blocked") - F.col("blocked")) / rest)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / rest))
+    distinct = F.when((F.col("labelled") > 0) & (rest > 0), gap > 2 * error).otherwise(False)
+    step = F.when(distinct & (F.col("segment") != "*"), F.col("segment")).otherwise("*")
+    return children.join(totals, branch).select(*branch, "segment", step.alias("step"))
 
 
 def _purity(shapes: DataFrame, smoothing: float) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import duckdb_rows, tables_dir
-from tripclock.operators import demand, fares, fleet
+from tripclock.operators import crowds, demand, fares, fleet
 from tripclock.plans import analyses, daily_summaries, withdrawals
 from tripclock.schema import TRIP_SCHEMA
 from tripclock.sources.results import read_results
@@ -149,3 +149,32 @@ def test_a_repeated_micro_batch_counts_once(spark, scratch):
     got = {r.hour_start: tuple(r)[1:] for r in trip_totals.read_trip_totals(spark, scratch).collect()}
     assert got == {DAY: (2, 2, 2.51), DAY + dt.timedelta(hours=1): (1, 0, 0.0), None: (3, 1, 0.0)}
     assert trip_totals.read_trip_totals(spark, scratch).agg(F.sum("trips") + F.sum("resent")).first()[0] == 9
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hot_spots_match_a_plain_search(spark, scale):
+    counts = dict(((x, y), n) for x, y, n in duckdb_rows(
+        """SELECT CAST(floor(pickup_longitude * 200) AS INT), CAST(floor(pickup_latitude * 200) AS INT), count(*) FROM taxi_trips
+           WHERE pickup_longitude BETWEEN -180 AND 180 AND pickup_latitude BETWEEN -90 AND 90
+             AND pickup_longitude <> 0 AND pickup_latitude <> 0 GROUP BY ALL""", tables_dir(scale)))
+    dense = {cell for cell, n in counts.items() if n * len(counts) >= 3 * sum(counts.values())}
+    want, left = set(), set(dense)
+    while left:
+        spot, queue = set(), [left.pop()]
+        while queue:
+            x, y = queue.pop()
+            spot.add((x, y))
+            near = {(x + dx, y + dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)} & left
+            left -= near
+            queue += near
+        top = min(spot, key=lambda cell: (-counts[cell], cell))
+        want |= {(*cell, counts[cell], *top, sum(counts[c] for c in spot)) for cell in spot}
+    assert {tuple(r) for r in analyses.pickup_hot_spots(spark, tables_dir(scale)).collect()} == want and want
+
+
+def test_a_long_line_of_dense_cells_is_one_spot(spark):
+    at = [{"pickup_longitude": -73.9975 + n / 200, "pickup_latitude": 40.0025 + (n % 2) / 200} for n in range(40) for _ in range(9)]
+    lone = [{"pickup_longitude": 10.0025 + n / 10, "pickup_latitude": 50.0025} for n in range(200)]
+    found = crowds.hot_spots(trip_rows(spark, at + lone)).collect()
+    assert len(found) == 40 and {(r.spot_x, r.spot_y, r.spot_pickups) for r in found} == {(-14800, 8000, 360)}
+    assert crowds.hot_spots(trip_rows(spark, [{}])).collect() == []

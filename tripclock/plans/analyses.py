@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.functions.timestamps import wall_clock
-from tripclock.operators import demand, fares, fleet
+from tripclock.operators import crowds, demand, fares, fleet
 from tripclock.operators.stored import hide_internal_columns
 from tripclock.plans import daily_summaries, withdrawals
 from tripclock.plans.workspace import fresh_dir
@@ -71,6 +71,16 @@ def travel_times(spark: SparkSession, tables: str) -> DataFrame:
     return fleet.area_travel_times(_trips(spark, tables))
 
 
+def pickup_hot_spots(spark: SparkSession, tables: str) -> DataFrame:
+    """The connected areas of the city where pickups crowd together."""
+    return crowds.hot_spots(_trips(spark, tables))
+
+
+def published_flows(spark: SparkSession, tables: str) -> DataFrame:
+    """When and where people travel, in groups of ten trips or more."""
+    return crowds.private_flows(_trips(spark, tables))
+
+
 def date_range_answers(spark: SparkSession, tables: str) -> DataFrame:
     """Trips, typical distances and pickup places of every range of days in January 2015, from daily summaries."""
     path = fresh_dir(spark, "daily-summaries")

@@ -10,8 +10,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_documents, prose
-from tripclock.llm import components, exact_dedup, simhash, tables
-from tripclock.llm.components import component_roots
+from tripclock.llm import exact_dedup, simhash
+from tripclock.operators import components
+from tripclock.operators.components import component_roots
+from tripclock.plans import workspace
 
 
 @pytest.mark.parametrize("identifier", [F.xxhash64, lambda c: F.length(c).cast("long")], ids=["hash", "colliding"])
@@ -119,7 +121,7 @@ def test_components_of_long_chains_and_stars(spark):
 
 def test_a_long_ascending_chain_takes_few_steps(spark, monkeypatch):
     steps = []
-    monkeypatch.setattr(components, "stored", lambda df, label: steps.append(label) or tables.stored(df, label))
+    monkeypatch.setattr(components, "stored", lambda df, label: steps.append(label) or workspace.stored(df, label))
     found = component_roots(spark.createDataFrame([(i, i + 1) for i in range(400)], "a long, b long"))
     assert {r["root"] for r in found.collect()} == {0} and found.count() == 401
     assert steps.count("nearest") <= 25

@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.llm.tables import keep_one_each, stored, text_of
+from tripclock.llm.tables import keep_one_each, text_of
+from tripclock.plans.workspace import stored
 
 #: A chunk ends after a line end or one of a few letter pairs, once it has
 #: ``min_chars``; text without such a place is cut at ``max_chars``.

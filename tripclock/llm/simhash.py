@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.llm.components import component_roots
-from tripclock.llm.tables import keep_one_each, stored, text_of
+from tripclock.llm.tables import keep_one_each, text_of
+from tripclock.operators.components import component_roots
+from tripclock.plans.workspace import stored
 
 LOW_BITS = 0x5555555555555555
 #: Fingerprints of one cell that a task compares at once; larger cells are split into blocks.

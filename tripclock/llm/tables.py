@@ -1,22 +1,11 @@
-"""Helpers shared by the corpus operators: durable intermediate tables and row selection."""
+"""Helpers shared by the corpus operators: rows and texts of a table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.plans.workspace import fresh_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the session's shared folder and read it back.
-
-    Work before this point is never repeated, and a lost executor costs no more
-    than the tasks it was running.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from tripclock.plans.workspace import stored
 
 
 def keep_one_each(docs: DataFrame, classes: DataFrame, id_col: str, text_col: str) -> DataFrame:

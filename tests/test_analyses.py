@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import duckdb_rows, tables_dir
-from tripclock.operators import crowds, demand, fares, fleet
+from tripclock.operators import crowds, demand, fares, fleet, resent_trips
 from tripclock.plans import analyses, daily_summaries, withdrawals
 from tripclock.schema import TRIP_SCHEMA
 from tripclock.sources.results import read_results
@@ -178,3 +178,37 @@ def test_a_long_line_of_dense_cells_is_one_spot(spark):
     found = crowds.hot_spots(trip_rows(spark, at + lone)).collect()
     assert len(found) == 40 and {(r.spot_x, r.spot_y, r.spot_pickups) for r in found} == {(-14800, 8000, 360)}
     assert crowds.hot_spots(trip_rows(spark, [{}])).collect() == []
+
+
+def test_near_copies_equal_a_comparison_of_all_trips(spark):
+    """Made-up trips close to each other on both sides of cell borders, among them one sent with many fares."""
+    rng = random.Random(3)
+    places = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
+
+    def near(centre):
+        steps = {name: centre + rng.choice([-0.0014, -0.0006, 0.0, 0.0006]) for name in places}
+        return taxi(rng.choice([0, 0.5, 1, 1.6]), rng.choice([5, 5.5]), VendorID=rng.choice([1, 1, 2, None]), **steps)
+
+    rows = [near(rng.choice([0.01, -73.98, 40.75])) for _ in range(1500)]
+    rows += [{**taxi(3000, 5, VendorID=1, **dict.fromkeys(places, 40.0)), "fare_amount": float(n)} for n in range(200)]
+    rows += [{**rows[0], name: value} for name in places for value in (None, 0.0, float("nan"), float("inf"), 1e300)]
+    rows += [{**row, "tpep_dropoff_datetime": None} for row in rows[:20]] + rows[:50]
+    distinct = {repr(sorted(row.items(), key=str)): row for row in rows}.values()
+    usable = [r for r in distinct if r["tpep_dropoff_datetime"] and all(r[name] for name in places)]
+
+    def copies(a, b):
+        vendors = {a["VendorID"], b["VendorID"]} - {None}
+        times = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+        return (
+            a is not b and len(vendors) < 2 and all(abs((a[t] - b[t]).total_seconds()) <= 60 for t in times)
+            and all(abs(a[name] - b[name]) <= 0.001 for name in places)
+        )
+
+    def key(row, n):
+        return repr([row[name] for name in ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", *places, "fare_amount")] + [n])
+
+    counts = [(row, sum(copies(row, other) for other in usable)) for row in usable]
+    want = sorted(key({"fare_amount": None, **row}, n) for row, n in counts if n)
+    got = resent_trips.near_copy_trips(trip_rows(spark, rows)).collect()
+    assert sorted(key(row, row.near_copies) for row in got) == want and len(want) > 500
+    assert resent_trips.near_copy_trips(trip_rows(spark, [{}])).count() == 0

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_same_rows, tables_dir
-from tripclock.operators import crowds, demand, fleet, hourly, landing_checks, lookups, stored, trips
+from tripclock.operators import crowds, demand, fleet, hourly, landing_checks, lookups, resent_trips, stored, trips
 from tripclock.plans import analyses, jobs, landing_runs, sample, upkeep, withdrawals
 from tripclock.sources import landing
 from tripclock.streaming.lookups import STREAM_LOOKUP_ANSWERS_SQL
@@ -69,6 +69,7 @@ CASES = [
     (analyses.unusual_vendor_periods, demand.UNUSUAL_PERIODS_SQL),
     (analyses.taxis_under_way, fleet.TRIPS_ON_THE_ROAD_SQL),
     (analyses.travel_times, fleet.AREA_TRAVEL_TIMES_SQL),
+    (analyses.trips_sent_again, resent_trips.NEAR_COPY_TRIPS_SQL),
     (analyses.published_flows, crowds.PRIVATE_FLOWS_SQL),
     (analyses.counts_after_withdrawal, withdrawals.COUNTS_AFTER_WITHDRAWAL_SQL),
     (analyses.streamed_trip_totals, TRIP_TOTALS_SQL),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.functions.timestamps import wall_clock
-from tripclock.operators import crowds, demand, fares, fleet
+from tripclock.operators import crowds, demand, fares, fleet, resent_trips
 from tripclock.operators.stored import hide_internal_columns
 from tripclock.plans import daily_summaries, withdrawals
 from tripclock.plans.workspace import fresh_dir
@@ -81,6 +81,11 @@ def published_flows(spark: SparkSession, tables: str) -> DataFrame:
     return crowds.private_flows(_trips(spark, tables))
 
 
+def trips_sent_again(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips that were probably sent again with small changes, with their number of near copies."""
+    return resent_trips.near_copy_trips(_trips(spark, tables))
+
+
 def date_range_answers(spark: SparkSession, tables: str) -> DataFrame:
     """Trips, typical distances and pickup places of every range of days in January 2015, from daily summaries."""
     path = fresh_dir(spark, "daily-summaries")

@@ -43,6 +43,8 @@ _LETTERS = bytes.maketrans(_NOT_LETTER, b" " * len(_NOT_LETTER))
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _STEMS = (4, 5, 6, 7, 8)
 _HEAD = 4
+#: Stems that a task counts before it passes the counts on to be summed.
+_HELD_STEMS = 50_000
 FEATURES = [
     "strong_share", "strong_count", "strong_kinds", "mild_share", "top_stem_share", "weight_share",
     "near_second_person", "capitals", "punctuation", "exclamations", "disguised", "words",
@@ -233,6 +235,13 @@ def fit_toxicity(
     return ToxicityModel(lexicon((0, 1)), trees, calibration, (toxic + 0.5) / (toxic + clean + 1))
 
 
+def _stem_rows(counts: list[Counter]) -> Iterator[pa.RecordBatch]:
+    """Every counted stem with its four counts."""
+    stems = list(set().union(*counts))
+    columns = [pa.array(stems, pa.binary()), *(pa.array([c[s] for s in stems], pa.int64()) for c in counts)]
+    yield from pa.table(columns, names=["stem", "toxic0", "clean0", "toxic1", "clean1"]).to_batches(max_chunksize=10_000)
+
+
 def _stem_counts(sample: DataFrame) -> DataFrame:
     """Stems of at least four toxic texts, with toxic and clean texts in each half of the sample.
 
@@ -243,12 +252,13 @@ def _stem_counts(sample: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = [Counter() for _ in range(4)]
         for batch in batches:
-            for text, label, fold in zip(*(batch.column(c).to_pylist() for c in ("text", "label", "fold"))):
+            for row in zip(*(batch.column(c) for c in ("text", "label", "fold"))):
+                text, label, fold = (value.as_py() for value in row)
                 counts[2 * fold + 1 - label].update({s for w in set(letters_of(text)) for s in stems_of(w)})
-        stems = list(set().union(*counts))
-        columns = [pa.array(stems, pa.binary()), *(pa.array([c[s] for s in stems], pa.int64()) for c in counts)]
-        table = pa.table(columns, names=["stem", "toxic0", "clean0", "toxic1", "clean1"])
-        yield from table.to_batches(max_chunksize=10_000)
+                if sum(map(len, counts)) >= _HELD_STEMS:
+                    yield from _stem_rows(counts)
+                    counts = [Counter() for _ in range(4)]
+        yield from _stem_rows(counts)
 
     columns = ["toxic0", "clean0", "toxic1", "clean1"]
     counted = sample.select("text", "label", "fold").mapInArrow(

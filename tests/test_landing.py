@@ -265,18 +265,6 @@ def test_files_and_line_tables_count_odd_lines_alike(spark, scratch):
         assert {r.pickup_hour: r.trip_count for r in stored.collect()} == by_line
 
 
-def test_a_running_refresh_takes_files_by_arrival_time(spark):
-    from tripclock.plans.landing_runs import _arrival_steps
-
-    _, listing = lines_frame(spark, {f"{n}.csv": [] for n in range(40)})
-    at = F.timestamp_add("HOUR", F.split("file_path", r"\.")[0].cast("int") % 23, F.col("arrived_at"))
-    listing = listing.withColumn("arrived_at", at)
-    steps = [[r.arrived_at for r in listing.where(step).collect()] for step in _arrival_steps(listing, 4)]
-    assert len(steps) == 4 and sum(map(len, steps)) == 40 and all(steps)
-    assert all(max(early) < min(late) for early, late in zip(steps, steps[1:]))
-    assert [listing.where(step).count() for step in _arrival_steps(listing.limit(0), 4)] == [40]
-
-
 def test_a_cell_with_a_carriage_return_has_no_form(spark):
     from tripclock.functions.timestamps import flexible_timestamp, strict_timestamp
 

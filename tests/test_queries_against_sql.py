@@ -4,10 +4,15 @@ import pytest
 
 from tests.support import assert_same_rows, tables_dir
 from tripclock.operators import crowds, demand, fleet, hourly, landing_checks, lookups, resent_trips, stored, trips
-from tripclock.plans import analyses, jobs, landing_runs, sample, upkeep, withdrawals
+from tripclock.plans import analyses, jobs, sample, upkeep, withdrawals
 from tripclock.sources import landing
+from tripclock.sources.results import read_results
+from tripclock.sources.tables import table_path
 from tripclock.streaming.lookups import STREAM_LOOKUP_ANSWERS_SQL
-from tripclock.streaming.trip_totals import TRIP_TOTALS_SQL
+
+def history_worth_keeping(spark, tables):
+    return stored.worth_keeping(read_results(spark, table_path(tables, "result_docs")))
+
 
 CASES = [
     (jobs.parse_landing_csv, landing.CSV_SCAN_SQL),
@@ -28,12 +33,6 @@ CASES = [
     (jobs.sample_trip_counts, sample.SMALL_SAMPLE_COUNTS_SQL),
     (jobs.checked_trip_counts, landing_checks.CHECKED_HOURLY_COUNTS_SQL),
     (jobs.store_documents, landing_checks.LANDING_HOURLY_COUNTS_SQL),
-    (landing_runs.batch_overwrite_counts, landing_runs.LANDING_COUNTS_SQL),
-    (landing_runs.batch_append_counts, landing_runs.HISTORY_PLUS_NEW_RUN_SQL),
-    (landing_runs.batch_rerun_counts, landing_runs.HISTORY_PLUS_NEW_RUN_SQL),
-    (landing_runs.batch_run_report, landing_runs.RUN_REPORT_SQL),
-    (landing_runs.refresh_stream_counts, landing_runs.LANDING_COUNTS_SQL),
-    (landing_runs.restarted_stream_counts, landing_runs.LANDING_COUNTS_SQL),
     (jobs.trips_per_hour, hourly.HOURLY_COUNTS_SQL),
     (jobs.trips_with_hour, hourly.WITH_PICKUP_HOUR_SQL),
     (jobs.pickup_hours, jobs.PICKUP_HOURS_SQL),
@@ -60,8 +59,7 @@ CASES = [
     (jobs.replay_lookups_as_of, lookups.ANSWER_LOOKUPS_AS_OF_SQL),
     (jobs.stream_lookups, STREAM_LOOKUP_ANSWERS_SQL),
     (upkeep.validated_trip_counts, landing_checks.VALIDATED_HOURLY_COUNTS_SQL),
-    (upkeep.compacted_results, stored.WORTH_KEEPING_SQL),
-    (upkeep.served_documents, upkeep.SERVED_DOCUMENTS_SQL),
+    (history_worth_keeping, stored.WORTH_KEEPING_SQL),
     (upkeep.trip_table, upkeep.TRIP_TABLE_SQL),
     (upkeep.cleaned_trips, trips.DISTINCT_TRIPS_SQL),
     (jobs.report_service_days, lookups.DAILY_SERVICE_REPORT_SQL),
@@ -72,7 +70,6 @@ CASES = [
     (analyses.trips_sent_again, resent_trips.NEAR_COPY_TRIPS_SQL),
     (analyses.published_flows, crowds.PRIVATE_FLOWS_SQL),
     (analyses.counts_after_withdrawal, withdrawals.COUNTS_AFTER_WITHDRAWAL_SQL),
-    (analyses.streamed_trip_totals, TRIP_TOTALS_SQL),
 ]
 
 

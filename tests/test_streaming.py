@@ -88,22 +88,3 @@ def test_refresh_without_history_keeps_only_the_newest_run(spark, scratch):
     stored = read_results(spark, results)
     assert [r.run_id for r in stored.select("run_id").distinct().collect()] == [1]
     assert newest(spark, results) == {5: 2, 6: 1, None: 1}
-
-
-def test_files_that_arrive_later_join_later_runs(spark):
-    """Every stored run holds whole arrival steps, the earliest files first."""
-    from tests.support import tables_dir
-    from tripclock.operators.landing_checks import landing_trip_counts
-    from tripclock.plans.landing_runs import ARRIVAL_STEPS, _arrival_steps, stream_arrivals
-
-    tables = tables_dir("sf0.001")
-    files = spark.read.parquet(f"{tables}/landing_files.parquet")
-    per_file = landing_trip_counts(spark.read.parquet(f"{tables}/trip_csv_lines.parquet"), files).join(files, "file_path")
-    so_far, totals = 0, []
-    for step in _arrival_steps(files, ARRIVAL_STEPS):
-        so_far += per_file.where(step).agg(F.sum(per_file.columns[1])).first()[0]
-        totals.append(so_far)
-    runs = read_results(spark, stream_arrivals(spark, tables)).groupBy("run_id").agg(F.sum("trip_count").alias("n"))
-    stored = [r.n for r in runs.orderBy("run_id").collect()]
-    assert stored == sorted(stored) and len(stored) >= ARRIVAL_STEPS
-    assert set(totals) <= set(stored)

@@ -2,13 +2,15 @@
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripclock.errors import EmptyInputError, UnusableTripsError
 from tripclock.operators.stored import latest_count_per_hour, worth_keeping
 from tripclock.plans.batch import run_validated_batch
-from tripclock.plans.upkeep import load_new_trips, replace_documents
+from tripclock.plans.upkeep import compact_history, load_new_trips, replace_documents
 from tripclock.schema import RESULT_SCHEMA, TRIP_COLUMNS
 from tripclock.sources.results import read_results
 from tripclock.sources.tables import read_table
@@ -51,6 +53,22 @@ def test_refused_validated_run_writes_nothing(spark, scratch, strict, cells, err
     assert os.listdir(scratch) == []
 
 
+def test_compacted_history_keeps_its_name_and_its_old_files(spark, scratch):
+    rows = [(f"{run}", run, DAY + dt.timedelta(days=10 * run), hour, run) for run, hour in [(1, 3), (1, 4), (2, 4), (3, 4)]]
+    spark.createDataFrame(rows, "doc_id string, run_id long, written_at timestamp_ntz, pickup_hour int, trip_count long").select(
+        *[F.col(f.name).cast(f.dataType) for f in RESULT_SCHEMA]
+    ).write.parquet(f"{scratch}/old")
+    table = f"history_{uuid.uuid4().hex}"
+    spark.catalog.createTable(table, path=f"{scratch}/old", source="parquet", schema=RESULT_SCHEMA)
+    try:
+        compact_history(spark, table, f"{scratch}/new")
+        kept = {(r.run_id, r.pickup_hour) for r in spark.table(table).collect()}
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+    assert kept == {(1, 3), (3, 4)}
+    assert spark.read.parquet(f"{scratch}/old").count() == 4
+
+
 def test_documents_stay_when_there_are_no_trips(spark, scratch):
     counts = spark.createDataFrame([(None, 2)], "pickup_hour int, trip_count long")
     replace_documents(spark, counts, "json", f"{scratch}/documents")

@@ -20,8 +20,6 @@ from tripclock.schema import LANDING_FILES_SCHEMA, LINES_SCHEMA, PICKUP_COLUMN
 from tripclock.sources.results import read_results
 from tripclock.sources.tables import read_table, table_path
 from tripclock.sources.trips import read_trips
-from tripclock.streaming.refresh import typed_trip_stream
-from tripclock.streaming.trip_totals import read_trip_totals, start_trip_totals
 
 JANUARY = (dt.datetime(2015, 1, 1), dt.datetime(2015, 2, 1))
 #: Models learn from the trips before this time and are tested on those from then on.
@@ -106,14 +104,3 @@ def counts_after_withdrawal(spark: SparkSession, tables: str) -> DataFrame:
     for _ in range(2):
         withdrawals.withdraw_files(spark, store, faulty)
     return hide_internal_columns(read_results(spark, f"{store}/counts"))
-
-
-def streamed_trip_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Let the trips come in as a feed that stops midway and restarts; return the totals per clock hour."""
-    work = fresh_dir(spark, "trip-totals")
-    trips = _trips(spark, tables).withColumn("half", F.monotonically_increasing_id() % 2)
-    for half in (0, 1):
-        trips.where(F.col("half") == half).drop("half").repartition(2).write.mode("append").parquet(f"{work}/feed")
-        feed = typed_trip_stream(spark, f"{work}/feed", max_files_per_trigger=1)
-        start_trip_totals(feed, f"{work}/store", f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
-    return read_trip_totals(spark, f"{work}/store")

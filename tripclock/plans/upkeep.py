@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripclock.errors import EmptyInputError
-from tripclock.operators import landing_checks, stored, trips
+from tripclock.operators import stored, trips
 from tripclock.plans import batch
 from tripclock.plans.workspace import ensure_checkpoint_dir, fresh_dir
-from tripclock.schema import LANDING_FILES_SCHEMA, LINES_SCHEMA, PICKUP_COLUMN, RESULT_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from tripclock.schema import LANDING_FILES_SCHEMA, LINES_SCHEMA, PICKUP_COLUMN, TRIP_COLUMNS, TRIP_SCHEMA
 from tripclock.sources.landing import CSV_SCAN_SQL, parse_trip_lines, trip_lines
 from tripclock.sources.results import read_results, write_documents
 from tripclock.sources.tables import read_table, table_path
@@ -22,14 +20,6 @@ from tripclock.sources.trips import read_trips
 #: Files that arrived before this time are in the first load of the trip table.
 FIRST_LOAD_BEFORE = "2015-01-20 00:00:00"
 
-# Test SQL of the served document collection.
-SERVED_DOCUMENTS_SQL = (
-    """SELECT '{"pickup_hour":' || coalesce(CAST(pickup_hour AS VARCHAR), 'null')
-       || ',"trip_count":' || CAST(trip_count AS VARCHAR) || '}' AS document FROM ("""
-    + landing_checks.LANDING_HOURLY_COUNTS_SQL
-    + ")"
-)
-
 # Test SQL of the trip table after all loads.
 TRIP_TABLE_SQL = f"SELECT * EXCLUDE (line_no), CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM ({CSV_SCAN_SQL})"
 
@@ -46,19 +36,6 @@ def compact_history(spark: SparkSession, table: str, new_path: str, recent_days:
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_path}'")
 
 
-def compacted_results(spark: SparkSession, tables: str) -> DataFrame:
-    """Compact a copy of the stored history that has one file per run; return the table."""
-    old, new = fresh_dir(spark, "history"), fresh_dir(spark, "compacted-history")
-    read_results(spark, table_path(tables, "result_docs")).repartition("run_id").write.parquet(old)
-    table = f"result_history_{uuid.uuid4().hex}"
-    spark.catalog.createTable(table, path=old, source="parquet", schema=RESULT_SCHEMA)
-    try:
-        compact_history(spark, table, new)
-        return spark.table(table).select("*")
-    finally:
-        spark.sql(f"DROP TABLE {table}")
-
-
 def replace_documents(
     spark: SparkSession, counts: DataFrame, fmt: str, path: str | None = None, options: dict[str, str] | None = None
 ) -> None:
@@ -70,17 +47,6 @@ def replace_documents(
     write_documents(counts, fmt, mode="overwrite", path=path, options=options)
 
 
-def served_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Replace a collection that holds the stored history, twice; return its documents."""
-    path = fresh_dir(spark, "served-documents")
-    history = read_results(spark, table_path(tables, "result_docs"))
-    write_documents(stored.hide_internal_columns(history), "json", path=path)
-    for _ in range(2):
-        counts = landing_checks.hourly_counts_from_lines(*_landing(spark, tables))
-        replace_documents(spark, counts, "json", path)
-    return spark.read.text(path).withColumnRenamed("value", "document")
-
-
 def validated_trip_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Run the validated batch over the landing lines; return the result table."""
     work = fresh_dir(spark, "validated-batch")

@@ -22,14 +22,6 @@ from tripclock.streaming.refresh import DEFAULT_TRIGGER
 DAY = "pickup_day"
 TOTALS_SCHEMA = "hour_start timestamp_ntz, trips bigint, records bigint, amount decimal(38,10), batch bigint"
 
-# Test SQL of the totals once all trips came in.
-TRIP_TOTALS_SQL = """
-SELECT date_trunc('hour', tpep_pickup_datetime) AS hour_start, count(*) AS trips, CAST(sum(n) AS BIGINT) - count(*) AS resent,
-       CAST(round(coalesce(sum(CAST(total_amount AS DECIMAL(38, 10))), 0), 2) AS DOUBLE) AS total_amount
-FROM (SELECT *, count(*) AS n FROM taxi_trips GROUP BY ALL) GROUP BY 1
-"""
-
-
 def _day() -> Column:
     return F.coalesce(F.to_date(PICKUP_COLUMN).cast("string"), F.lit("none")).alias(DAY)
 

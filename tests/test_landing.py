@@ -298,3 +298,12 @@ def test_file_reader_with_a_strict_pattern(spark, scratch):
     df = landing.read_landing_csv(spark, scratch, timestamp_pattern="yyyy-MM-dd HH:mm:ss")
     hours = sorted((r.h is None, r.h) for r in df.select(F.hour("tpep_pickup_datetime").alias("h")).collect())
     assert hours == [(False, 19), (True, None), (True, None), (True, None)]
+
+
+def test_reports_on_lines_read_their_text_at_most_twice(spark):
+    from tests.support import tables_dir
+    from tripclock.plans import jobs
+
+    for job in (jobs.parse_landing_csv, jobs.list_malformed_lines, jobs.parse_pickup_times, jobs.list_redelivered_files):
+        plan = job(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert 1 <= len(re.findall(r"ReadSchema: struct<[^>]*\bline:string", plan)) <= 2

@@ -18,6 +18,7 @@ from tripclock.functions.timestamps import (
     new_york_hour,
     strict_timestamp,
 )
+from tripclock.plans.workspace import stored
 from tripclock.schema import TRIP_SCHEMA
 from tripclock.sources import landing
 from tripclock.sources.landing import (
@@ -200,9 +201,8 @@ def redelivered_landing_files(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     Each file gets a fingerprint (trip count and two independent hash sums) from
     one map-side-combined aggregation over its lines, the header's share taken
-    out; only files sharing a fingerprint are then compared line by line with
-    their group's earliest file, so the lines are read twice and only candidate
-    files' lines are ever shuffled.
+    out. The files that share a fingerprint are stored as candidates, then compared line
+    by line with their group's earliest file; no other file's lines are shuffled.
     """
     modulus = F.lit(2147483647)
     non_blank = lines.where(~landing.is_blank("line")).select(
@@ -244,6 +244,7 @@ def redelivered_landing_files(lines: DataFrame, files: DataFrame) -> DataFrame:
         )
         .select("file_path", "original_path", "trips", "header_no")
     )
+    candidates = stored(candidates, "possible-redeliveries")
     candidate_lines = (
         non_blank.select("file_path", "line_no", "line")
         .join(

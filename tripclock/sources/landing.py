@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampType
 
 from tripclock.functions.cells import cell_at, line_form, split_cells, typed_cell
+from tripclock.plans.workspace import stored
 from tripclock.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
 BLANK_LINE = r"^\s*$"
@@ -105,24 +106,29 @@ def header_names_match(header: Column | str = "header") -> Column:
 
 
 def header_positions(lines: DataFrame) -> DataFrame:
-    """One row per file with a header: ``file_path, header_no``, its first line that is not blank."""
-    return lines.where(~is_blank("line")).groupBy("file_path").agg(F.min("line_no").alias("header_no"))
+    """One row per file with a header: ``file_path, header_no``, its first line that is not blank, and ``end_no``, its last.
+
+    The lines are read at once and the rows stored, so what is derived from them does not read the lines again.
+    """
+    filled = lines.where(~is_blank("line")).groupBy("file_path")
+    return stored(filled.agg(F.min("line_no").alias("header_no"), F.max("line_no").alias("end_no")), "header-positions")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file with a header: ``file_path, header_no, header``.
+    """One row per file with a header: ``file_path, header_no, header``, stored like :func:`header_positions`.
 
     The texts are fetched from the lines up to the last header position only.
     """
     positions = header_positions(lines)
-    early = lines.where(F.col("line_no") <= positions.agg(F.max("header_no")).scalar())
-    return (
+    early = lines.where(F.col("line_no") <= F.lit(positions.agg(F.max("header_no")).first()[0]))
+    headers = (
         early.select("file_path", F.col("line_no").alias("header_no"), "line")
         .where(~is_blank("line"))
-        .join(positions, ["file_path", "header_no"])
+        .join(positions.drop("end_no"), ["file_path", "header_no"])
         .groupBy("file_path", "header_no")
         .agg(F.min("line").alias("header"))
     )
+    return stored(headers, "headers")
 
 
 def listed_only(per_file: DataFrame, files: DataFrame) -> DataFrame:
@@ -144,12 +150,13 @@ def trip_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     Files that are not listed are left out: all their lines count as such early ones.
     """
     filled = lines.where(~is_blank("line")).select("file_path", "line_no", "line")
-    positions = filled.groupBy("file_path").agg(F.min("line_no").alias("header_no"), F.max("line_no").alias("end_no"))
+    positions = header_positions(lines)
     known = positions.join(files.select("file_path", F.lit(True).alias("listed")), "file_path", "left")
-    last = known.agg(F.max(F.when(F.col("listed"), F.col("header_no")).otherwise(F.col("end_no")))).scalar()
+    last = known.agg(F.max(F.when(F.col("listed"), F.col("header_no")).otherwise(F.col("end_no"))))
+    last = F.lit(last.first()[0])
     early = (
         filled.where(F.col("line_no") <= last)
-        .join(listed_only(positions, files), "file_path")
+        .join(listed_only(positions.drop("end_no"), files), "file_path")
         .where(F.col("line_no") > F.col("header_no"))
         .select("file_path", "line_no", "line")
     )

@@ -2,9 +2,12 @@
 
 import random
 import re
+import subprocess
+import sys
 import time
 from collections import Counter
 
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm.rows import WORDS, documents, odd_documents, prose
@@ -202,3 +205,14 @@ def test_toxicity_is_learned_from_labels_and_held_out_rows_are_told_apart(spark)
     assert model.below(docs).schema == docs.schema
     only_clean = toxicity.fit_toxicity(docs, labels.where("toxic = 0"))
     assert {r["score"] < 0.5 for r in only_clean.scores(docs).collect()} == {True}
+
+
+def test_workers_read_toxic_words_without_machine_learning_packages(spark, monkeypatch):
+    sent = [toxicity._features({0: toxicity.Lexicon({})}).func]
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", lambda rows, read, schema: sent.append(read) or spark.createDataFrame([], schema))
+    toxicity._stem_counts(spark.createDataFrame([], "text string, label int, fold int"))
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); print({'pandas', 'pyspark.ml'} & set(sys.modules))"
+    assert len(sent) == 2
+    for read in sent:
+        done = subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(read), capture_output=True, check=True)
+        assert done.stdout.strip() == b"set()"

@@ -77,6 +77,16 @@ def test_single_words_go_with_a_section_that_never_changes(spark):
     assert main_texts(spark, map(body, range(2))) == [f"Summary\nStory {n}\nWeiterlesen\nTag{n}" for n in range(2)]
 
 
+def test_a_repeated_text_goes_only_where_the_template_has_it(spark):
+    quoted = "<p>Read our paper</p>"
+    body = lambda n: f"""<article>{quoted}<h1>Title {n}</h1><p>By our own staff</p><p>Story {n}</p>{quoted * (n == 2)}<p>End {n}</p></article>"""
+    want = [f"Title {n}\nStory {n}\n{'Read our paper' + chr(10) if n == 2 else ''}End {n}" for n in range(5)]
+    assert main_texts(spark, map(body, range(5))) == want
+    # Two notices that change places, and one that comes up to three times, go everywhere.
+    moved = lambda n: f"<article>{''.join(['<p>We use cookies</p>', f'<p>Story {n}</p>', quoted][:: 1 - 2 * (n % 2)])}{'<p>Join us today</p>' * (1 + n % 3)}<p>End {n}</p></article>"
+    assert main_texts(spark, map(moved, range(6))) == [f"Story {n}\nEnd {n}" for n in range(6)]
+
+
 def plain_template_text(bodies):
     """Blocks of ``<article>`` pages without those that all but one of the needed half of the pages have."""
     pages = [re.findall("<p>(.*?)</p>", body) for body in bodies]

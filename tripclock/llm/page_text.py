@@ -3,9 +3,11 @@
 Pages of a host come from one template. A page's tokens are its blocks of text, its sections and
 the whole text of each section, every one in its place: the same words elsewhere are another token.
 Tokens that share their occurrence vector, how often each of the host's pages has them, form an
-equivalence class. The classes that most distinct pages have nest by their places into the
-template, and what varies between their tokens fills its slots. A page's main text is what the slots
-hold, without menus, adverts and the like.
+equivalence class, and the classes that most distinct pages have make the template. Tokens that
+every page has once, always in the same order, part the page into slots, in which the other classes
+nest. A token that a page repeats has a role of its own in every slot: as part of the template it goes,
+but where only few pages have it, it is text. A page's main text is what the slots hold, without menus,
+adverts and the like.
 """
 
 from __future__ import annotations
@@ -75,6 +77,7 @@ class Section:
     text: int = 0  # hash of its own blocks of text
     chars: int = 0
     outside: bool = False
+    doubted: bool = False  # outside if the host's template has it
 
 
 def _signed_hash(text: str) -> int:
@@ -142,11 +145,11 @@ def _parsed(page: str) -> tuple[list[Section], list[tuple[Section | None, str]]]
     return sections, blocks
 
 
-def text_blocks(page: str, template: Collection[int] | None = None) -> Iterator[tuple[Section | None, int, str]]:
+def text_blocks(page: str) -> Iterator[tuple[Section | None, int, str]]:
     """Section, token and text of the page's blocks in order, without those in sections outside the main text.
 
     A section named like an advert or a menu stays if it holds an article, or most text of a page without
-    one. Inside an article some such sections go only if they belong to the ``template``.
+    one. Inside an article some such sections are only doubted: they go if the host's template has them.
     """
     sections, blocks = _parsed(page)
     for section, text in blocks:
@@ -165,7 +168,7 @@ def text_blocks(page: str, template: Collection[int] | None = None) -> Iterator[
         if s.hint != "name" and not has_article and s.chars > most:
             outside = False
         if s.hint == "words" and s.in_article:
-            outside = outside and s.place in (template or ())
+            s.doubted, outside = outside, False
         if s.hint == "header" and (s.in_main or s.holds_title):
             outside = False
         s.outside = outside or s.around is not None and s.around.outside
@@ -184,52 +187,153 @@ def _tells(text: str) -> bool:
     return _PHRASE.search(text) is not None or text.lower() in OUTSIDE_WORDS
 
 
+def _begun(blocks: list[tuple[Section | None, int, str]]) -> Iterator[list[int]]:
+    """The tokens that begin with each block: its section, the section's whole text, and the block itself."""
+    seen: set[int] = set()
+    for section, token, text in blocks:
+        begun = []
+        if section and id(section) not in seen:
+            seen.add(id(section))
+            begun = [section.place, _whole(section)] if section.name in CONTAINERS else [section.place]
+        yield [*begun, token] if _tells(text) else begun
+
+
 def _tokens(page: str) -> dict:
-    """How often the page has each of its tokens, and a hash of its text that is equal for copies of a page."""
+    """The page's tokens in order, how often it has each, and a hash of its text that is equal for copies of a page."""
     blocks = list(text_blocks(page))
-    sections = {id(s): s for s, _, _ in blocks if s}.values()
-    wholes = (_whole(s) for s in sections if s.name in CONTAINERS)
-    counts = Counter([0, *(token for _, token, text in blocks if _tells(text)), *wholes, *(s.place for s in sections)])
+    sequence = [0, *(token for begun in _begun(blocks) for token in begun)]
     return {
         "page": _signed_hash("\n".join(text for _, _, text in blocks)),
-        "tokens": [{"token": token, "times": times} for token, times in counts.items()],
+        "sequence": sequence,
+        "tokens": [{"token": token, "times": times} for token, times in Counter(sequence).items()],
     }
 
 
-def text_in(page: str, template: Collection[int]) -> str:
+def _orders(sequence: list[int], shared: Collection[int]) -> list[dict]:
+    """Each ``shared`` token of a page with a hash of the shared tokens before it, whatever their order."""
+    before, found = 0, []
+    for token in sequence:
+        if token in shared:
+            found.append({"token": token, "before": before})
+            before ^= token
+    return found
+
+
+def _roles(sequence: list[int], borders: Collection[int]) -> Iterator[tuple[int, int]]:
+    """Each token of a page in order, with its role: the token in the slot behind the last of the ``borders``."""
+    slot = 0
+    for token in sequence:
+        yield token, _signed_hash(f"{token}@{slot}")
+        if token in borders:
+            slot = token
+
+
+@dataclass(frozen=True, slots=True)
+class Template:
+    """What the pages of a host share."""
+
+    tokens: Collection[int] = frozenset()
+    borders: Collection[int] = frozenset()  # between its slots
+    divided: Collection[int] = frozenset()  # tokens that belong to it in some slots only
+    roles: Collection[int] = frozenset()  # the divided tokens in those slots
+
+    def has(self, token: int, role: int) -> bool:
+        return token in self.tokens and (token not in self.divided or role in self.roles)
+
+
+def text_in(page: str, template: Template) -> str:
     """The page's main text: what fills the slots of its host's ``template``."""
-    return "\n".join(
-        text
-        for section, token, text in text_blocks(page, template)
-        if not (token in template and _tells(text)) and not (section and section.name in CONTAINERS and _whole(section) in template)
-    )
+    blocks = list(text_blocks(page))
+    begun = list(_begun(blocks))
+    roles = _roles([token for tokens in begun for token in tokens], template.borders)
+    fixed: set[int] = set()  # sections whose whole text belongs to the template
+    kept = []
+    for (section, own, text), tokens in zip(blocks, begun):
+        known = {token for token in tokens if template.has(*next(roles))}
+        if section and section.name in CONTAINERS and _whole(section) in known:
+            fixed.add(id(section))
+        around = section
+        while around and not (around.doubted and around.place in template.tokens):
+            around = around.around
+        if around is None and id(section) not in fixed and own not in known:
+            kept.append(text)
+    return "\n".join(kept)
 
 
 def page_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``, the tokens of the equivalence classes that most of the host's distinct pages have.
+    """``host`` and the parts of its ``Template``, from the equivalence classes that most of its distinct pages have.
 
     ``pages`` has ``host`` and ``html``. Copies of a page count once. One page less than those with a class must
     still be more than half of them all, so that a single page, or two alike, prove nothing. No host's pages
-    meet in one task: an occurrence vector is told by the combined hash of its pages and counts.
+    meet in one task: an occurrence vector is told by the combined hash of its pages and counts. Tokens of the class that
+    every page has once are borders of slots if the same tokens come before them on every page. A token that repeats on
+    a page is divided by slots if most pages have it in one of them; otherwise it belongs to the template everywhere.
     """
     entries = pa.list_(pa.struct([("token", pa.int64()), ("times", pa.int32())]))
-    arrow = pa.struct([("page", pa.int64()), ("tokens", entries)])
+    arrow = pa.struct([("page", pa.int64()), ("sequence", pa.list_(pa.int64())), ("tokens", entries)])
     read = F.arrow_udf(
-        lambda texts: pa.array([_tokens(t.as_py()) for t in texts], arrow), "page long, tokens array<struct<token:long,times:int>>"
+        lambda texts: pa.array([_tokens(t.as_py()) for t in texts], arrow),
+        "page long, sequence array<long>, tokens array<struct<token:long,times:int>>",
     )
     found = stored(pages.select("host", read.asNondeterministic()("html").alias("found")).select("host", "found.*"), "page-tokens")
     vectors = (
         found.dropDuplicates(["host", "page"])
         .select("host", "page", F.inline("tokens"))
         .groupBy("host", "token")
-        .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"))
+        .agg(F.count("*").alias("pages"), F.max("times").alias("most"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"))
     )
     vectors = stored(vectors.where("pages > 1"), "page-token-vectors")
-    # Every page has token 0.
-    whole = vectors.where("token = 0").select("host", F.col("pages").alias("all_pages"))
+    # Every page has token 0 once.
+    whole = vectors.where("token = 0").select("host", F.col("pages").alias("all_pages"), F.col("vector").alias("every_page"))
     frequent = vectors.where("token <> 0").join(whole, "host").where("2 * (pages - 1) > all_pages")
-    classes = frequent.groupBy("host", "vector").agg(F.collect_list("token").alias("tokens"))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+    classes = frequent.groupBy("host", "all_pages").agg(
+        F.collect_list("token").alias("tokens"),
+        F.collect_list(F.when(F.col("vector") == F.col("every_page"), F.col("token"))).alias("shared"),
+        F.collect_list(F.when(F.col("most") > 1, F.col("token"))).alias("repeated"),
+    )
+    classes = stored(classes, "page-classes")
+
+    orders = F.arrow_udf(
+        lambda sequences, shared: pa.array(
+            [_orders(s, frozenset(known)) for s, known in zip(sequences.to_pylist(), shared.to_pylist())],
+            pa.list_(pa.struct([("token", pa.int64()), ("before", pa.int64())])),
+        ),
+        "array<struct<token:long,before:long>>",
+    ).asNondeterministic()
+    borders = (
+        found.join(classes.where("size(shared) > 0"), "host")
+        .select("host", F.inline(orders("sequence", "shared")))
+        .groupBy("host", "token")
+        .agg(F.min("before").alias("least"), F.max("before").alias("most"))
+        .where("least = most")
+        .groupBy("host")
+        .agg(F.collect_list("token").alias("borders"))
+    )
+    parted = stored(classes.join(borders, "host", "left"), "page-slots")
+
+    def roles_of(sequence: list[int], borders: list[int], repeated: list[int]) -> list[dict]:
+        wanted = frozenset(repeated)
+        found = {(token, role) for token, role in _roles(sequence, frozenset(borders)) if token in wanted}
+        return [{"token": token, "role": role} for token, role in found]
+
+    roles = F.arrow_udf(
+        lambda *columns: pa.array(
+            [roles_of(*row) for row in zip(*(c.to_pylist() for c in columns))],
+            pa.list_(pa.struct([("token", pa.int64()), ("role", pa.int64())])),
+        ),
+        "array<struct<token:long,role:long>>",
+    ).asNondeterministic()
+    divided = (
+        found.dropDuplicates(["host", "page"])
+        .join(parted.where("size(repeated) > 0 AND size(borders) > 0"), "host")
+        .select("host", "all_pages", F.inline(roles("sequence", "borders", "repeated")))
+        .groupBy("host", "all_pages", "token", "role")
+        .agg(F.count("*").alias("pages"))
+        .where("2 * (pages - 1) > all_pages")
+        .groupBy("host")
+        .agg(F.collect_set("token").alias("divided"), F.collect_list("role").alias("roles"))
+    )
+    return parted.join(divided, "host", "left").select("host", "tokens", "borders", "divided", "roles")
 
 
 def extract_main_text(
@@ -250,9 +354,13 @@ def extract_main_text(
     )
     templates = stored(page_templates(read.select("host", "html")), "page-templates")
     extract = F.arrow_udf(
-        lambda texts, templates: pa.array(
-            [text_in(t.as_py(), frozenset(known or ())) for t, known in zip(texts, templates.to_pylist())], pa.string()
+        lambda texts, *parts: pa.array(
+            [
+                text_in(t.as_py(), Template(*(frozenset(part or ()) for part in known)))
+                for t, *known in zip(texts, *(part.to_pylist() for part in parts))
+            ],
+            pa.string(),
         ),
         "string",
     ).asNondeterministic()
-    return read.join(templates, "host", "left").select("id", "url", extract("html", "template").alias("text"))
+    return read.join(templates, "host", "left").select("id", "url", extract("html", "tokens", "borders", "divided", "roles").alias("text"))
